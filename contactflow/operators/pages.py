@@ -106,23 +106,28 @@ def page_facts(pages: DataFrame) -> DataFrame:
 # lambda of the next higher-order function.
 
 
-def _first_per_name(df: DataFrame, src: str, dst: str) -> DataFrame:
-    """Keep the first element per lowercased ``name`` (arrays are page-bounded)."""
-    people = F.col(src)
-    return df.withColumn(
-        dst,
-        F.filter(
-            people,
-            lambda x, i: ~F.exists(
-                F.slice(people, 1, i), lambda y: F.lower(y["name"]) == F.lower(x["name"])
-            ),
-        ),
+def _keep_valid(df: DataFrame, src: str, dst: str) -> DataFrame:
+    """Keep elements whose ``name`` passes the name rules, first per lowercased name.
+
+    One ``aggregate`` pass carries the names seen so far; its lambdas refer to
+    nothing but the accumulator and the element, so the optimizer cannot
+    inline a whole array expression into a per-element lambda.
+    """
+    elem = df.schema[src].dataType.elementType.simpleString()
+    start = F.struct(
+        F.array().cast("array<string>").alias("seen"), F.array().cast(f"array<{elem}>").alias("out")
     )
 
+    def step(acc: Column, x: Column) -> Column:
+        key = F.lower(T.strip(x["name"]))
+        fresh = T.valid_name(x["name"]) & ~F.array_contains(acc["seen"], key)
+        grown = F.struct(
+            F.concat(acc["seen"], F.array(key)).alias("seen"),
+            F.concat(acc["out"], F.array(x)).alias("out"),
+        )
+        return F.when(fresh, grown).otherwise(acc)
 
-def _keep_valid(df: DataFrame, src: str, dst: str) -> DataFrame:
-    staged = df.withColumn(f"{dst}_v", F.filter(src, lambda x: T.valid_name(x["name"])))
-    return _first_per_name(staged, f"{dst}_v", dst).drop(f"{dst}_v")
+    return df.withColumn(dst, F.aggregate(F.col(src), start, step, lambda acc: acc["out"]))
 
 
 def _split(name: Column, collapse: bool) -> tuple[Column, Column]:
@@ -204,8 +209,8 @@ def _add_matches(df: DataFrame, text: str, pattern: str, groups: int, dst: str)
         {n: F.regexp_extract_all(F.col(text), F.lit(pattern), g) for g, n in enumerate(names, start=1)}
     )
     zipped = F.transform(
-        names[0],
-        lambda x, i: F.struct(*[F.get(F.col(n), i).alias(f"g{k + 1}") for k, n in enumerate(names)]),
+        F.arrays_zip(*names),
+        lambda z: F.struct(*[z[n].alias(f"g{k + 1}") for k, n in enumerate(names)]),
     )
     return staged.withColumn(dst, zipped).drop(*names)
 
