@@ -224,13 +224,18 @@ def guess_website(company: Column | str) -> Column:
 def keyword_pattern(keywords: Iterable[str]) -> str | None:
     """One case-insensitive whole-word alternation over literal keywords.
 
-    Keywords are stripped and lowercased; blank ones are ignored. Returns
-    ``None`` when no keyword remains (nothing is excluded).
+    Word characters are Unicode letters, decimal digits and ``_``. Keywords
+    are stripped and lowercased; blank ones are ignored. Returns ``None`` when
+    no keyword remains (nothing is excluded).
     """
     kws = [k.strip().lower() for k in (keywords or []) if k and k.strip()]
     if not kws:
         return None
-    return r"(?iU)\b(?:" + "|".join(re.escape(k) for k in kws) + r")\b"
+    return (
+        r"(?iu)(?<![\p{L}\p{Nd}_])(?:"
+        + "|".join(re.escape(k) for k in kws)
+        + r")(?![\p{L}\p{Nd}_])"
+    )
 
 
 def title_excluded(title: Column | str, keywords: Iterable[str]) -> Column:

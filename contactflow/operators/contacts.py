@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow import tables
+from contactflow.functions import sqltext as Q
 from contactflow.functions import text as T
 from contactflow.operators.keep import cap_first_n, keep_first, nulls_to_empty
 from contactflow.schemas import CONTACT_COLUMNS
@@ -189,7 +190,7 @@ def exclude_titles_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_emails_job(spark: SparkSession, root: str) -> DataFrame:
-    return dedupe_emails(_enriched(spark, root).select("run_id", "ord", "email"), [])
+    return dedupe_emails(_enriched(spark, root).select("run_id", "ord", "email"), ["email"])
 
 
 def to_contacts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -221,3 +222,100 @@ def merge_contact_master_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_contact_master(
         clean_contacts(_enriched(spark, root)), tables.load(spark, root, "stage_runs")
     )
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+
+_CONTACT_VALUES = ", ".join(f"{Q.nz(c)} AS {c}" for c in CONTACT_COLUMNS)
+
+ROWS_WITH_EMAIL_SQL = f"""
+SELECT run_id, ord, email FROM enriched_contacts WHERE NOT {Q.blank('email')}
+"""
+
+ROWS_WITHOUT_HOST_TITLES_SQL = f"""
+SELECT run_id, ord, title FROM enriched_contacts WHERE NOT {Q.title_excluded('title')}
+"""
+
+FIRST_ROW_PER_EMAIL_SQL = """
+SELECT run_id, ord, email FROM enriched_contacts
+QUALIFY row_number() OVER (PARTITION BY run_id, email ORDER BY ord) = 1
+"""
+
+CONTACT_PROJECTION_SQL = f"""
+SELECT run_id, ord, {_CONTACT_VALUES} FROM enriched_contacts
+"""
+
+_KEPT = f"""(SELECT * FROM enriched_contacts
+  WHERE NOT {Q.blank('email')} AND NOT {Q.title_excluded('title')})"""
+
+_DEDUPED = f"""(SELECT * FROM {_KEPT}
+  QUALIFY row_number() OVER (PARTITION BY run_id, email ORDER BY ord) = 1)"""
+
+_CLEAN = f"""(SELECT * FROM {_DEDUPED}
+  QUALIFY row_number() OVER (PARTITION BY run_id, event_name ORDER BY ord) <= 200)"""
+
+EXPORT_CONTACTS_SQL = f"""
+SELECT run_id, ord, {_CONTACT_VALUES} FROM {_CLEAN}
+"""
+
+CLEANING_FUNNEL_SQL = f"""
+WITH runs AS (SELECT run_id, count(*) AS n0 FROM enriched_contacts GROUP BY run_id),
+n1 AS (SELECT run_id, count(*) AS n FROM enriched_contacts WHERE NOT {Q.blank('email')} GROUP BY run_id),
+n2 AS (SELECT run_id, count(*) AS n FROM {_KEPT} GROUP BY run_id),
+n3 AS (SELECT run_id, count(*) AS n FROM {_DEDUPED} GROUP BY run_id),
+n4 AS (SELECT run_id, count(*) AS n FROM {_CLEAN} GROUP BY run_id),
+c AS (
+  SELECT runs.run_id, n0, coalesce(n1.n, 0) AS n1, coalesce(n2.n, 0) AS n2,
+    coalesce(n3.n, 0) AS n3, coalesce(n4.n, 0) AS n4
+  FROM runs LEFT JOIN n1 USING (run_id) LEFT JOIN n2 USING (run_id)
+    LEFT JOIN n3 USING (run_id) LEFT JOIN n4 USING (run_id))
+SELECT run_id, 'require_email' AS step, 1 AS step_no, n0 AS rows_in, n1 AS rows_out FROM c
+UNION ALL SELECT run_id, 'exclude_titles', 2, n1, n2 FROM c
+UNION ALL SELECT run_id, 'dedupe_emails', 3, n2, n3 FROM c
+UNION ALL SELECT run_id, 'cap_per_event', 4, n3, n4 FROM c
+"""
+
+FIRST_3_PER_COMPANY_SQL = f"""
+SELECT run_id, ord, company_name FROM enriched_contacts
+QUALIFY {Q.norm('company_name')} = ''
+  OR row_number() OVER (PARTITION BY run_id, {Q.norm('company_name')} ORDER BY ord) <= 3
+"""
+
+UNEXPORTED_CONTACTS_SQL = f"""
+SELECT run_id, ord, {Q.nz('first_name')}, {Q.nz('last_name')}, {Q.nz('email')},
+  {Q.nz('title')}, {Q.nz('company_name')}, {Q.nz('event_name')}
+FROM {_CLEAN} c
+WHERE lower({Q.strip('c.email')}) NOT IN (
+  SELECT lower({Q.strip('email')}) FROM export_history WHERE NOT {Q.blank('email')})
+"""
+
+CONTACT_MASTER_SQL = f"""
+WITH c AS (
+  SELECT e.*, r.started_at, lower({Q.strip('e.email')}) AS email_key
+  FROM {_CLEAN} e LEFT JOIN stage_runs r USING (run_id)),
+o AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY email_key ORDER BY started_at DESC, run_id DESC, ord DESC) AS last_rank,
+    first_value(run_id) OVER (PARTITION BY email_key ORDER BY started_at, run_id, ord) AS first_run_id
+  FROM c)
+SELECT email_key, first_run_id, run_id AS last_run_id, {Q.nz('first_name')}, {Q.nz('last_name')},
+  {Q.nz('title')}, {Q.nz('company_name')}, {Q.nz('event_name')}
+FROM o WHERE last_rank = 1
+"""
+
+
+def _first_3_per_company_job(spark: SparkSession, root: str) -> DataFrame:
+    return cap_per_company_job(spark, root, 3)
+
+
+REFERENCE_CASES = [
+    (require_email_job, ROWS_WITH_EMAIL_SQL),
+    (exclude_titles_job, ROWS_WITHOUT_HOST_TITLES_SQL),
+    (dedupe_emails_job, FIRST_ROW_PER_EMAIL_SQL),
+    (to_contacts_job, CONTACT_PROJECTION_SQL),
+    (clean_contacts_job, EXPORT_CONTACTS_SQL),
+    (stage_funnel_job, CLEANING_FUNNEL_SQL),
+    (_first_3_per_company_job, FIRST_3_PER_COMPANY_SQL),
+    (suppress_known_job, UNEXPORTED_CONTACTS_SQL),
+    (merge_contact_master_job, CONTACT_MASTER_SQL),
+]

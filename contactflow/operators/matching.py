@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow import tables
+from contactflow.functions import sqltext as Q
 from contactflow.functions import text as T
 from contactflow.operators.keep import distinct_rows
 from contactflow.schemas import DIRECTORY_CONTACT_COLUMNS, EVENT_CONTEXT_COLUMNS
@@ -258,3 +259,104 @@ def ambiguous_directory_names_job(spark: SparkSession, root: str) -> DataFrame:
 
 def match_rate_by_event_job(spark: SparkSession, root: str) -> DataFrame:
     return match_rate_by_event(*_inputs(spark, root))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+
+_SPEAKER_KEYS = f"""(
+  SELECT run_id, ord, event_name, event_date, event_location, talk_title, company_name,
+    {Q.norm(Q.full_name('speaker_first_name', 'speaker_last_name'))} AS name_key,
+    {Q.norm('company_name')} AS org_key
+  FROM {Q.DISTINCT_SPEAKERS})"""
+
+_DIRECTORY_KEYS = f"""(
+  SELECT person_id, {Q.norm(Q.full_name('first_name', 'last_name'))} AS name_key,
+    {Q.norm('organization.name')} AS org_key
+  FROM directory_people)"""
+
+_MATCHES = f"""(
+  SELECT s.run_id, s.ord, min(d.person_id) AS person_id,
+    CASE WHEN s.org_key <> '' THEN 'name_company' ELSE 'name' END AS match_level,
+    count(*) AS n_candidates
+  FROM {_SPEAKER_KEYS} s JOIN {_DIRECTORY_KEYS} d
+    ON s.name_key = d.name_key AND (s.org_key = '' OR s.org_key = d.org_key)
+  WHERE s.name_key <> ''
+  GROUP BY s.run_id, s.ord, s.org_key)"""
+
+_FLAT = f"""(
+  SELECT person_id, {Q.nz('first_name')} AS first_name, {Q.nz('last_name')} AS last_name,
+    CASE WHEN NOT {Q.blank('email')} THEN email ELSE coalesce(personal_emails[1], '') END AS email,
+    CASE WHEN {Q.blank('email')} AND len(coalesce(personal_emails, [])) > 0
+      AND {Q.blank('email_status')} THEN 'personal' ELSE {Q.nz('email_status')} END AS email_status,
+    {Q.nz('title')} AS title, {Q.nz('organization.name')} AS company_name,
+    {Q.nz('organization.primary_domain')} AS company_website,
+    {Q.nz('linkedin_url')} AS person_linkedin_url, {Q.nz('city')} AS city, {Q.nz('state')} AS state
+  FROM directory_people)"""
+
+SPEAKER_DIRECTORY_MATCHES_SQL = f"""
+SELECT run_id, ord, person_id, match_level, n_candidates FROM {_MATCHES}
+"""
+
+FLAT_DIRECTORY_SQL = f"SELECT * FROM {_FLAT}"
+
+_LAST = f"""(
+  SELECT m.run_id, m.person_id, s.ord, {Q.nz('s.event_name')} AS event_name,
+    {Q.nz('s.event_date')} AS event_date, {Q.nz('s.event_location')} AS event_location,
+    {Q.nz('s.talk_title')} AS talk_title, {Q.nz('s.company_name')} AS company_name,
+    count(*) OVER (PARTITION BY m.run_id, m.person_id) AS n_rows
+  FROM {_MATCHES} m JOIN {_SPEAKER_KEYS} s USING (run_id, ord)
+  QUALIFY row_number() OVER (PARTITION BY m.run_id, m.person_id ORDER BY s.ord DESC) = 1)"""
+
+LAST_MATCHED_CONTEXT_SQL = f"""
+SELECT run_id, person_id, ord, event_name, event_date, event_location, talk_title, n_rows
+FROM {_LAST}
+"""
+
+MATCHED_DIRECTORY_VALUES_SQL = f"""
+SELECT m.run_id, m.ord, m.person_id, f.email, f.email_status,
+  CASE WHEN {Q.blank('f.company_name')} THEN {Q.nz('s.company_name')} ELSE f.company_name END,
+  f.company_website, {Q.nz('s.event_name')}, {Q.nz('s.talk_title')}
+FROM {_MATCHES} m JOIN {_SPEAKER_KEYS} s USING (run_id, ord) JOIN {_FLAT} f USING (person_id)
+"""
+
+ENRICHED_SPEAKERS_SQL = f"""
+SELECT m.run_id, m.ord, m.person_id, f.first_name, f.last_name, f.email, f.email_status, f.title,
+  CASE WHEN {Q.blank('f.company_name')} THEN l.company_name ELSE f.company_name END,
+  f.company_website, f.person_linkedin_url, f.city, f.state,
+  l.event_name, l.event_date, l.event_location, l.talk_title
+FROM {_MATCHES} m JOIN {_LAST} l USING (run_id, person_id) JOIN {_FLAT} f USING (person_id)
+"""
+
+COMPANY_DOMAINS_SQL = f"""
+WITH o AS (
+  SELECT {Q.norm('name')} AS k, arg_min(primary_domain, org_id) AS domain
+  FROM org_domains WHERE NOT {Q.blank('primary_domain')} AND {Q.norm('name')} <> ''
+  GROUP BY 1)
+SELECT s.run_id, s.ord, CASE WHEN s.org_key = '' THEN '' ELSE coalesce(o.domain, '') END
+FROM {_SPEAKER_KEYS} s LEFT JOIN o ON s.org_key = o.k
+"""
+
+SHARED_DIRECTORY_NAMES_SQL = f"""
+SELECT name_key, count(DISTINCT person_id), min(person_id),
+  count(DISTINCT CASE WHEN org_key <> '' THEN org_key END)
+FROM {_DIRECTORY_KEYS} GROUP BY name_key HAVING count(DISTINCT person_id) >= 2
+"""
+
+MATCH_RATE_SQL = f"""
+SELECT s.event_name, count(*) AS n_speakers, count(m.person_id) AS n_matched,
+  count(CASE WHEN m.n_candidates > 1 THEN 1 END) AS n_ambiguous,
+  count(m.person_id) / count(*) AS match_rate
+FROM {_SPEAKER_KEYS} s LEFT JOIN {_MATCHES} m USING (run_id, ord)
+WHERE s.event_name IS NOT NULL GROUP BY s.event_name
+"""
+
+REFERENCE_CASES = [
+    (match_people_job, SPEAKER_DIRECTORY_MATCHES_SQL),
+    (flatten_directory_job, FLAT_DIRECTORY_SQL),
+    (last_context_job, LAST_MATCHED_CONTEXT_SQL),
+    (enrich_matches_job, MATCHED_DIRECTORY_VALUES_SQL),
+    (enrich_speakers_job, ENRICHED_SPEAKERS_SQL),
+    (resolve_domains_job, COMPANY_DOMAINS_SQL),
+    (ambiguous_directory_names_job, SHARED_DIRECTORY_NAMES_SQL),
+    (match_rate_by_event_job, MATCH_RATE_SQL),
+]

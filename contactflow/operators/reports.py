@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactflow import tables
+from contactflow.functions import sqltext as Q
 from contactflow.functions import text as T
 from contactflow.operators.keep import distinct_rows
 
@@ -173,3 +174,75 @@ def latest_run_preview_job(spark: SparkSession, root: str) -> DataFrame:
         tables.load(spark, root, "stage_runs"), tables.load(spark, root, "speaker_rows")
     )
 
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+
+RUN_COUNTS_SQL = f"""
+SELECT run_id, count(*), count(DISTINCT event_name),
+  count(DISTINCT CASE WHEN NOT {Q.blank('company_name')} THEN company_name END)
+FROM {Q.DISTINCT_SPEAKERS} GROUP BY run_id
+"""
+
+TOP_10_COMPANIES_SQL = f"""
+WITH k AS (
+  SELECT DISTINCT event_name, {Q.norm('company_name')} AS company_key,
+    lower({Q.strip('speaker_first_name')}) AS f, lower({Q.strip('speaker_last_name')}) AS l
+  FROM {Q.DISTINCT_SPEAKERS} WHERE event_name IS NOT NULL),
+c AS (
+  SELECT event_name, company_key, count(*) AS n_speakers FROM k
+  WHERE company_key <> '' GROUP BY ALL)
+SELECT event_name,
+  CAST(row_number() OVER (PARTITION BY event_name
+    ORDER BY n_speakers DESC, company_key) AS INTEGER) AS rank,
+  company_key, n_speakers
+FROM c QUALIFY rank <= 10
+"""
+
+REPEAT_SPEAKERS_SQL = f"""
+SELECT {Q.norm('speaker_first_name')} AS first_key, {Q.norm('speaker_last_name')} AS last_key,
+  count(DISTINCT event_name) AS n_events, min(scraped_at) AS first_seen
+FROM speaker_rows WHERE first_key <> '' OR last_key <> ''
+GROUP BY ALL HAVING n_events >= 2
+"""
+
+RUN_LABELS_SQL = f"""
+SELECT run_id, CASE WHEN {Q.blank('prefix')} THEN 'events' ELSE prefix END || '_'
+  || strftime(timezone('UTC', started_at), '%Y-%m-%d_%H%M')
+FROM stage_runs
+"""
+
+NEWEST_RUN_FIRST_500_SQL = f"""
+WITH newest AS (
+  SELECT run_id FROM stage_runs WHERE stage = 'speakers'
+  ORDER BY started_at DESC, run_id DESC LIMIT 1)
+SELECT run_id, ord, {', '.join(Q.nz(c) for c in ('speaker_first_name', 'speaker_last_name', 'speaker_title', 'company_name', 'event_name', 'source_url'))}
+FROM {Q.DISTINCT_SPEAKERS} WHERE run_id IN (SELECT run_id FROM newest)
+ORDER BY ord LIMIT 500
+"""
+
+PEOPLE_PER_EVENT_SQL = f"""
+SELECT event_name, CAST(count(DISTINCT [f, l, c]) AS DOUBLE) FROM (
+  SELECT event_name, lower({Q.strip('speaker_first_name')}) AS f,
+    lower({Q.strip('speaker_last_name')}) AS l, lower({Q.strip('company_name')}) AS c
+  FROM speaker_rows WHERE event_name IS NOT NULL)
+WHERE f <> '' OR l <> '' OR c <> ''
+GROUP BY event_name
+"""
+
+EMAILS_PER_CAMPAIGN_SQL = f"""
+SELECT campaign,
+  CAST(count(DISTINCT CASE WHEN NOT {Q.blank('email')} THEN lower({Q.strip('email')}) END) AS DOUBLE),
+  count(*)
+FROM export_history GROUP BY campaign
+"""
+
+REFERENCE_CASES = [
+    (run_summary_job, RUN_COUNTS_SQL),
+    (top_companies_per_event_job, TOP_10_COMPANIES_SQL),
+    (repeat_speakers_job, REPEAT_SPEAKERS_SQL),
+    (stamp_run_job, RUN_LABELS_SQL),
+    (latest_run_preview_job, NEWEST_RUN_FIRST_500_SQL),
+    (approx_people_per_event_job, PEOPLE_PER_EVENT_SQL),
+    (approx_emails_per_campaign_job, EMAILS_PER_CAMPAIGN_SQL),
+]

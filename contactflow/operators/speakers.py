@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow import tables
+from contactflow.functions import sqltext as Q
 from contactflow.functions import text as T
 from contactflow.operators.keep import cap_first_n, distinct_rows, keep_first, nulls_to_empty
 from contactflow.schemas import SPEAKER_COLUMNS
@@ -243,3 +244,90 @@ def normalize_text_job(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_speaker_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return validate_speaker_rows(_speakers(spark, root))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+
+_S = Q.DISTINCT_SPEAKERS
+
+FIRST_ROW_PER_PAGE_NAME_SQL = f"""
+SELECT run_id, ord, source_url FROM {_S}
+QUALIFY row_number() OVER (
+  PARTITION BY run_id, {Q.nz('source_url')},
+    lower({Q.strip(Q.full_name('speaker_first_name', 'speaker_last_name'))})
+  ORDER BY ord) = 1
+"""
+
+FIRST_ROW_PER_EVENT_PERSON_SQL = f"""
+WITH k AS (
+  SELECT run_id, ord, event_name,
+    lower({Q.strip('speaker_first_name')}) AS f,
+    lower({Q.strip('speaker_last_name')}) AS l,
+    lower({Q.strip('company_name')}) AS c
+  FROM {_S})
+SELECT run_id, ord, event_name FROM k
+WHERE f <> '' OR l <> '' OR c <> ''
+QUALIFY row_number() OVER (PARTITION BY run_id, event_name, f, l, c ORDER BY ord) = 1
+"""
+
+FIRST_ROW_PER_EXACT_PERSON_SQL = f"""
+SELECT run_id, ord, event_name FROM {_S}
+QUALIFY row_number() OVER (
+  PARTITION BY run_id, {Q.nz('speaker_first_name')}, {Q.nz('speaker_last_name')}, {Q.nz('company_name')}
+  ORDER BY ord) = 1
+"""
+
+FIRST_200_PER_EVENT_SQL = f"""
+SELECT run_id, ord, event_name FROM {_S}
+QUALIFY row_number() OVER (PARTITION BY run_id, event_name ORDER BY ord) <= 200
+"""
+
+ROWS_WITH_COMPANY_SQL = f"""
+SELECT run_id, ord, company_name FROM {_S} WHERE NOT {Q.blank('company_name')}
+"""
+
+ROWS_WITH_NAME_SQL = f"""
+SELECT run_id, ord, speaker_first_name, speaker_last_name FROM {_S}
+WHERE {Q.nz('speaker_first_name')} <> '' OR {Q.nz('speaker_last_name')} <> ''
+"""
+
+ROWS_IN_INDUSTRIES_SQL = f"""
+SELECT run_id, ord, company_name, speaker_title FROM {_S}
+WHERE list_bool_or(list_transform(
+  {[t for t in T.DEFAULT_INDUSTRIES]},
+  lambda t: contains(lower({Q.nz('company_name')}) || ' ' || lower({Q.nz('speaker_title')}), t)))
+"""
+
+STAGE_ROWS_SQL = f"""
+SELECT run_id, ord, {', '.join(f"{Q.nz(c)} AS {c}" for c in SPEAKER_COLUMNS)} FROM {_S}
+"""
+
+NAME_SPLITS_SQL = f"""
+WITH n AS (
+  SELECT run_id, ord, {Q.strip(Q.full_name('speaker_first_name', 'speaker_last_name'))} AS name
+  FROM {_S}),
+p AS (
+  SELECT run_id, ord,
+    regexp_extract(name, '^({Q.NOT_WS}*)', 1) AS first,
+    regexp_extract(name, '(?s)^{Q.NOT_WS}*{Q.WS}+(.*)$', 1) AS rest_kept
+  FROM n)
+SELECT run_id, ord, first, rest_kept,
+  regexp_replace(rest_kept, '{Q.WS}+', ' ', 'g') AS rest_collapsed
+FROM p
+"""
+
+COMPANY_KEY_FORMS_SQL = f"""
+SELECT run_id, ord, {Q.strip('company_name')} AS stripped,
+  {Q.collapse('company_name')} AS collapsed, {Q.norm('company_name')} AS norm
+FROM {_S}
+"""
+
+ROW_CHECKS_SQL = f"""
+SELECT run_id, ord, reason IS NULL AS valid, reason FROM (
+  SELECT run_id, ord, CASE
+    WHEN {Q.blank('event_name')} THEN 'no_event'
+    WHEN {Q.blank('speaker_first_name')} AND {Q.blank('speaker_last_name')} THEN 'no_name'
+    WHEN greatest({', '.join(f"length({Q.nz(c)})" for c in SPEAKER_COLUMNS)}) > 500 THEN 'long_value'
+  END AS reason
+  FROM {_S})
+"""

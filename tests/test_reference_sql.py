@@ -1,0 +1,42 @@
+"""Each job against its reference SQL, run in DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from contactflow.operators import contacts, matching, reports, speakers
+from tests.compare import diff, duck_rows, spark_rows
+from tests.conftest import register_views
+
+CASES = [
+    (speakers.dedupe_page_job, speakers.FIRST_ROW_PER_PAGE_NAME_SQL),
+    (speakers.dedupe_event_job, speakers.FIRST_ROW_PER_EVENT_PERSON_SQL),
+    (speakers.dedupe_speakers_job, speakers.FIRST_ROW_PER_EXACT_PERSON_SQL),
+    (speakers.cap_per_event_job, speakers.FIRST_200_PER_EVENT_SQL),
+    (speakers.require_company_job, speakers.ROWS_WITH_COMPANY_SQL),
+    (speakers.require_name_job, speakers.ROWS_WITH_NAME_SQL),
+    (speakers.filter_industries_job, speakers.ROWS_IN_INDUSTRIES_SQL),
+    (speakers.read_stage_job, speakers.STAGE_ROWS_SQL),
+    (speakers.split_names_job, speakers.NAME_SPLITS_SQL),
+    (speakers.normalize_text_job, speakers.COMPANY_KEY_FORMS_SQL),
+    (speakers.validate_speaker_rows_job, speakers.ROW_CHECKS_SQL),
+]
+CASES += getattr(contacts, "REFERENCE_CASES", [])
+CASES += getattr(matching, "REFERENCE_CASES", [])
+CASES += getattr(reports, "REFERENCE_CASES", [])
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir, duck):
+    root = os.path.join(data_dir, request.param)
+    register_views(duck, root)
+    return root
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, duck, folder, job, sql):
+    register_views(duck, folder)
+    problem = diff(spark_rows(job(spark, folder)), duck_rows(duck, sql))
+    assert problem is None, problem
