@@ -47,12 +47,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint_base(spark: SparkSession) -> str:
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+    """The session's shared checkpoint folder.
+
+    ``spark.checkpoint.dir`` wins; then a folder the context already uses;
+    when neither is set (a single-machine session), a folder under the SQL
+    warehouse directory is used.
+    """
     sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = f"{warehouse.rstrip('/')}/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base)
     return base
