@@ -221,8 +221,8 @@ def stream_page_people(spark: SparkSession, root: str, work: str | None = None)
 # Reference SQL (DuckDB) over the input tables, used by the tests ------------
 
 CLEANED_ENRICHED_RUNS_SQL = contacts.EXPORT_CONTACTS_SQL.replace(
-    "FROM enriched_contacts\n",
-    "FROM enriched_contacts WHERE run_id IN (SELECT run_id FROM stage_runs WHERE stage = 'enriched')\n",
+    "FROM enriched_contacts\n  WHERE NOT",
+    "FROM enriched_contacts\n  WHERE run_id IN (SELECT run_id FROM stage_runs WHERE stage = 'enriched') AND NOT",
     1,
 )
 
