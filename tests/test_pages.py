@@ -42,7 +42,7 @@ TABLE = """<html><body><table>
 <tr><td>Ines Duarte</td><td>Director</td><td>Duarte Partners</td></tr>
 <tr><td>ines duarte</td><td>Again</td><td>X</td></tr>
 <tr><td>Jon Park</td></tr>
-<tr><td>BAD ROW NAME</td><td>x</td><td>y</td></tr>
+<tr><td>SPEAKERS LIST</td><td>x</td><td>y</td></tr>
 </table></body></html>"""
 
 TEXT_PAGE_CONTENT = """**Kira Holm** speaker
@@ -84,8 +84,8 @@ def _rows(df, *cols):
 def test_speaker_cards(facts):
     got = _rows(P.speaker_cards(facts), "fetch_id", "pos", "first_name", "last_name", "title", "company", "linkedin")
     assert got == [
-        (1, 0, "Ada", " Quill", "Chief Investment Officer", "Birch & Vale", "https://www.linkedin.com/in/ada-q"),
-        (1, 1, "Bram", "Olsen", "", "", ""),
+        (1, 0, "Ada", "Quill", "Chief Investment Officer", "Birch & Vale", "https://www.linkedin.com/in/ada-q"),
+        (1, 1, "Bram", "Olsen", "Partner", "", ""),
     ]
 
 
