@@ -21,7 +21,7 @@ from contactflow.functions.html import page_facts as dom_facts
 
 _PERSON = "struct<name:string,title:string,company:string,linkedin:string>"
 FACTS_SCHEMA = (
-    "fetch_id bigint, url string, dom_text string, links array<string>, "
+    "fetch_id bigint, url string, content string, dom_text string, links array<string>, "
     f"cards array<{_PERSON}>, "
     "sessions array<struct<name:string,talk:string,linkedin:string>>, "
     f"jsonld array<{_PERSON}>, "
@@ -55,15 +55,17 @@ _ARROW_FIELDS = [
 
 def _facts_batches(batches):
     for batch in batches:
-        data = batch.to_pydict()
+        data = batch.column("html").to_pylist()
         out = {name: [] for name, _ in _ARROW_FIELDS}
-        for html in data["html"]:
+        for html in data:
             facts = dom_facts(html)
             for name, _ in _ARROW_FIELDS:
                 out[name].append(facts[name])
-        arrays = [batch.column("fetch_id"), batch.column("url")]
+        arrays = [batch.column("fetch_id"), batch.column("url"), batch.column("content")]
         arrays += [pa.array(out[name], type=typ) for name, typ in _ARROW_FIELDS]
-        yield pa.RecordBatch.from_arrays(arrays, names=["fetch_id", "url"] + [n for n, _ in _ARROW_FIELDS])
+        yield pa.RecordBatch.from_arrays(
+            arrays, names=["fetch_id", "url", "content"] + [n for n, _ in _ARROW_FIELDS]
+        )
 
 
 def _ship_helpers() -> None:
@@ -82,19 +84,32 @@ def usable_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(F.coalesce(F.col("ok"), F.lit(False)) & F.col("html").isNotNull())
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Pages spread over at least as many partitions as the cluster has cores.
+
+    A small page table may sit in one file with one row group and scan as a
+    single partition, which would parse every page in one task. Only then are
+    the pages redistributed by ``fetch_id``; a large table keeps its scan
+    partitions and pays no shuffle.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores * 2, "fetch_id")
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """One row of raw page facts per usable fetch, plus its ``content`` and page text.
 
     ``text`` is the fetcher's ``content`` when non-blank, else the visible DOM
     text. A page that fails to parse yields empty facts and an ``errors`` entry
-    rather than failing the job.
+    rather than failing the job. ``content`` passes through the Arrow batches
+    untouched, so no join is needed to bring it back.
     """
     _ship_helpers()
-    usable = usable_pages(pages).select("fetch_id", "url", "html")
+    usable = spread_pages(usable_pages(pages).select("fetch_id", "url", "html", "content"))
     facts = usable.mapInArrow(_facts_batches, FACTS_SCHEMA)
-    content = usable_pages(pages).select("fetch_id", "content")
-    joined = facts.join(content, "fetch_id")
-    return joined.withColumn(
+    return facts.withColumn(
         "text", F.when(~T.is_blank("content"), F.col("content")).otherwise(F.col("dom_text"))
     )
 
