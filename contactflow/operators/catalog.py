@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from contactflow import tables
 from contactflow.functions import dates as D
+from contactflow.functions import sqltext as Q
 from contactflow.functions import text as T
 
 # Text and array fields an event may carry, in output order.
@@ -511,3 +512,169 @@ def parse_responses_job(spark: SparkSession, root: str) -> DataFrame:
 
 def discover_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return discover_catalog(tables.load(spark, root, "discovery_responses"))
+
+
+# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+
+def _event_columns_sql(ev: str = "ev") -> str:
+    def s(f: str) -> str:
+        return f"json_extract_string({ev}, '$.{f}')"
+
+    def arr(f: str) -> str:
+        return f"TRY_CAST(json_extract({ev}, '$.{f}') AS VARCHAR[])"
+
+    website = f"CASE WHEN NOT {Q.blank(s('website_url'))} THEN {s('website_url')} ELSE {s('url')} END"
+    cols = [
+        f"{s('name')} AS name", f"{s('date')} AS date", f"{s('location')} AS location",
+        f"{website} AS website_url", f"{s('description')} AS description",
+        f"{arr('categories')} AS categories",
+        *[f"{s(f)} AS {f}" for f in EVENT_EXTRA_FIELDS],
+        f"{arr('topics')} AS topics",
+        *[f"{s(f)} AS {f}" for f in EVENT_TAIL_FIELDS],
+    ]
+    return ", ".join(cols)
+
+
+CATALOG_EVENTS_SQL = f"""
+WITH d AS (
+  SELECT snapshot_id, written_at, CAST(body AS JSON) AS doc
+  FROM catalog_snapshots WHERE json_valid(body)),
+e AS (
+  SELECT *, CASE WHEN json_type(doc) = 'OBJECT' THEN json_extract(doc, '$.events') ELSE doc END AS evs
+  FROM d),
+x AS (SELECT *, CAST(evs AS JSON[]) AS arr FROM e WHERE json_type(evs) = 'ARRAY'),
+u AS (SELECT x.*, i AS position, arr[i + 1] AS ev FROM x, range(len(arr)) t(i))
+SELECT snapshot_id, position,
+  CASE WHEN json_type(doc) = 'OBJECT' THEN json_extract_string(doc, '$.prompt') END AS prompt,
+  coalesce(CASE WHEN json_type(doc) = 'OBJECT' THEN json_extract_string(doc, '$.mode') END, 'events') AS mode,
+  coalesce(TRY_CAST(json_extract_string(doc, '$.discovered_at') AS TIMESTAMPTZ), written_at) AS discovered_at,
+  {_event_columns_sql()}
+FROM u WHERE json_type(ev) = 'OBJECT'
+"""
+
+_EVENTS = f"({CATALOG_EVENTS_SQL})"
+
+EVENTS_WITH_WEBSITE_SQL = f"""
+SELECT snapshot_id, position, name, regexp_replace(website_url, '/+$', '') AS website
+FROM {_EVENTS} WHERE coalesce(regexp_replace(website_url, '/+$', ''), '') <> ''
+"""
+
+_PATHS_SQL = "[" + ", ".join(
+    [f"{{'path': '', 'category': ''}}"] + [f"{{'path': '{p}', 'category': '{c}'}}" for p, c in SUB_PATHS]
+) + "]"
+
+FRONTIER_SQL = f"""
+WITH b AS (
+  SELECT snapshot_id, position, regexp_replace(website_url, '/+$', '') AS base FROM {_EVENTS}
+  WHERE coalesce(regexp_replace(website_url, '/+$', ''), '') <> '')
+SELECT snapshot_id, position, CAST(i AS INTEGER) AS url_pos,
+  base || ({_PATHS_SQL})[i + 1].path AS url, ({_PATHS_SQL})[i + 1].category AS category
+FROM b, range(22) t(i)
+"""
+
+FRONTIER_FETCHES_SQL = f"""
+WITH f AS ({FRONTIER_SQL}),
+l AS (
+  SELECT url, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id,
+    arg_max(coalesce(ok, false) AND html IS NOT NULL, (fetched_at, fetch_id)) AS usable
+  FROM crawled_pages GROUP BY url)
+SELECT f.snapshot_id, f.position, f.url_pos, l.fetch_id, coalesce(l.usable, false)
+FROM f LEFT JOIN l USING (url)
+"""
+
+PICKED_EVENTS_SQL = f"""
+WITH n AS (
+  SELECT snapshot_id, position, name,
+    row_number() OVER (PARTITION BY snapshot_id ORDER BY position) AS no
+  FROM {_EVENTS})
+SELECT p.selection_id, p.sel_pos, n.snapshot_id, n.position, n.name
+FROM event_picks p JOIN n ON p.snapshot_id = n.snapshot_id AND p.position = n.no
+"""
+
+NEWEST_EVENT_VERSIONS_SQL = f"""
+WITH k AS (SELECT *, {Q.norm('name')} AS nk, {Q.norm('date')} AS dk FROM {_EVENTS})
+SELECT snapshot_id, position, name, date,
+  count(DISTINCT snapshot_id) OVER (PARTITION BY nk, dk) AS n_snapshots
+FROM k
+QUALIFY row_number() OVER (PARTITION BY nk, dk ORDER BY discovered_at DESC, snapshot_id, position) = 1
+"""
+
+_KEYWORDS_SQL = "[" + ", ".join(f"'{w}'" for w in DEFAULT_SHORTLIST_KEYWORDS) + "]"
+
+SHORTLIST_SQL = f"""
+WITH b AS (
+  SELECT snapshot_id, position, lower(concat_ws(' ', name, description,
+    array_to_string(categories, ' '), array_to_string(topics, ' '))) AS base
+  FROM {_EVENTS}),
+h AS (
+  SELECT snapshot_id, position,
+    CAST(len(list_filter({_KEYWORDS_SQL}, lambda w: contains(base, w))) AS INTEGER) AS hits
+  FROM b)
+SELECT snapshot_id, position,
+  CAST(row_number() OVER (PARTITION BY snapshot_id ORDER BY hits DESC, position) AS INTEGER) AS rank, hits
+FROM h QUALIFY rank <= 40
+"""
+
+_REPLY_TEXT_SQL = f"""
+  SELECT response_id, prompt, mode, requested_at,
+    {Q.strip("CASE WHEN " + Q.blank("t") + " THEN streamed_text ELSE t END")} AS text
+  FROM (SELECT *, coalesce(array_to_string(list_transform(
+      list_filter(blocks, lambda b: b.type = 'text'), lambda b: coalesce(b.text, '')), ''), '') AS t
+    FROM discovery_responses)"""
+
+REPLY_ARRAYS_SQL = f"""
+WITH r AS ({_REPLY_TEXT_SQL}),
+s AS (
+  SELECT *, strpos(text, '[') AS a, length(text) - strpos(reverse(text), ']') + 1 AS z,
+    strpos(reverse(text), ']') AS zr FROM r),
+p AS (
+  SELECT response_id, a > 0 AND zr > 0 AND z > a AS has_span,
+    CASE WHEN a > 0 AND zr > 0 AND z > a THEN substring(text, a, z - a + 1) END AS span FROM s),
+v AS (
+  SELECT response_id, has_span,
+    CASE WHEN json_valid(span) THEN json_type(CAST(CASE WHEN json_valid(span) THEN span END AS JSON)) END AS kind,
+    CASE WHEN json_valid(span) THEN span END AS doc
+  FROM p)
+SELECT response_id, coalesce(kind = 'ARRAY', false) AS ok,
+  CASE WHEN kind = 'ARRAY' THEN json_array_length(CAST(doc AS JSON)) ELSE 0 END AS n_events,
+  CASE WHEN kind = 'ARRAY' THEN NULL WHEN has_span THEN 'bad_json' ELSE 'no_array' END AS reason
+FROM v
+"""
+
+DISCOVERED_EVENTS_SQL = f"""
+WITH r AS ({_REPLY_TEXT_SQL}),
+s AS (
+  SELECT *, strpos(text, '[') AS a, length(text) - strpos(reverse(text), ']') + 1 AS z,
+    strpos(reverse(text), ']') AS zr FROM r),
+p AS (
+  SELECT *, CASE WHEN a > 0 AND zr > 0 AND z > a THEN substring(text, a, z - a + 1) END AS span FROM s),
+v AS (
+  SELECT *, CASE WHEN json_valid(span) THEN CAST(span AS JSON) END AS doc FROM p),
+x AS (
+  SELECT *, CAST(doc AS JSON[]) AS arr FROM v
+  WHERE CASE WHEN doc IS NOT NULL THEN json_type(doc) = 'ARRAY' ELSE false END),
+u AS (SELECT x.*, i AS position, arr[i + 1] AS ev FROM x, range(len(arr)) t(i))
+SELECT response_id, position, prompt, coalesce(mode, 'events') AS mode, requested_at AS discovered_at,
+  {_event_columns_sql()}
+FROM u WHERE json_type(ev) = 'OBJECT'
+"""
+
+SNAPSHOT_ENVELOPES_SQL = f"""
+SELECT snapshot_id, any_value(prompt), any_value(mode), any_value(discovered_at),
+  list({{'name': name, 'date': date, 'location': location, 'website_url': website_url,
+    'description': description, 'categories': categories}} ORDER BY position) AS events
+FROM {_EVENTS} GROUP BY snapshot_id
+"""
+
+REFERENCE_CASES = [
+    (read_catalog_job, CATALOG_EVENTS_SQL),
+    (discover_catalog_job, DISCOVERED_EVENTS_SQL),
+    (write_catalog_job, SNAPSHOT_ENVELOPES_SQL),
+    (require_website_job, EVENTS_WITH_WEBSITE_SQL),
+    (expand_frontier_job, FRONTIER_SQL),
+    (attach_pages_job, FRONTIER_FETCHES_SQL),
+    (select_events_job, PICKED_EVENTS_SQL),
+    (dedupe_catalog_job, NEWEST_EVENT_VERSIONS_SQL),
+    (shortlist_events_job, SHORTLIST_SQL),
+    (parse_responses_job, REPLY_ARRAYS_SQL),
+]

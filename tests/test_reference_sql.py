@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from contactflow.operators import contacts, matching, reports, speakers
+from contactflow.operators import catalog, contacts, matching, reports, speakers
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import register_views
 
@@ -26,6 +26,7 @@ CASES = [
 CASES += getattr(contacts, "REFERENCE_CASES", [])
 CASES += getattr(matching, "REFERENCE_CASES", [])
 CASES += getattr(reports, "REFERENCE_CASES", [])
+CASES += catalog.REFERENCE_CASES
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
