@@ -331,3 +331,29 @@ SELECT run_id, ord, reason IS NULL AS valid, reason FROM (
   END AS reason
   FROM {_S})
 """
+
+_NAME = Q.strip(Q.full_name("speaker_first_name", "speaker_last_name"))
+_NOT_NAMES = ", ".join(f"'{p}'" for p in T.NOT_NAMES)
+
+PLAUSIBLE_NAMES_SQL = f"""
+WITH n AS (SELECT run_id, ord, {_NAME} AS name FROM {_S}),
+w AS (SELECT *, string_split_regex(name, '{Q.WS}+') AS words FROM n)
+SELECT run_id, ord, name,
+  name <> '' AND len(words) BETWEEN 2 AND 6
+  AND NOT regexp_matches(name, '[\\p{{Nd}}²³¹\\x{{2070}}-\\x{{2079}}\\x{{2080}}-\\x{{2089}}]')
+  AND regexp_matches(name, '^\\p{{Lu}}')
+  AND lower(name) NOT IN ({_NOT_NAMES})
+  AND NOT coalesce(list_bool_or(list_transform(words,
+    lambda x: length(x) > 4 AND upper(x) = x AND lower(x) <> x)), false)
+  AND regexp_matches(words[1], '^[A-Za-zÀ-ÿ''\\-.]+$') AS valid
+FROM w
+"""
+
+COMPANY_WEBSITES_SQL = f"""
+WITH s AS (
+  SELECT run_id, ord, regexp_replace(lower(regexp_replace({Q.nz('company_name')},
+    '(?i)\\b(LLC|LP|Inc\\.?|Corp\\.?|Group|Capital|Partners|Management|Advisors?|Investments?|Fund|Asset|Holdings?)\\b',
+    '', 'g')), '[^a-z0-9]', '', 'g') AS slug
+  FROM {_S})
+SELECT run_id, ord, CASE WHEN slug = '' THEN '' ELSE 'https://www.' || slug || '.com' END FROM s
+"""

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from contactflow.operators import catalog, contacts, matching, reports, speakers
+from contactflow.operators import build, catalog, contacts, matching, reports, speakers
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import register_views
 
@@ -22,11 +22,14 @@ CASES = [
     (speakers.split_names_job, speakers.NAME_SPLITS_SQL),
     (speakers.normalize_text_job, speakers.COMPANY_KEY_FORMS_SQL),
     (speakers.validate_speaker_rows_job, speakers.ROW_CHECKS_SQL),
+    (speakers.valid_names_job, speakers.PLAUSIBLE_NAMES_SQL),
+    (speakers.guess_websites_job, speakers.COMPANY_WEBSITES_SQL),
 ]
 CASES += getattr(contacts, "REFERENCE_CASES", [])
 CASES += getattr(matching, "REFERENCE_CASES", [])
 CASES += getattr(reports, "REFERENCE_CASES", [])
 CASES += catalog.REFERENCE_CASES
+CASES += build.REFERENCE_CASES
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
