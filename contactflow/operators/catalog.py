@@ -466,6 +466,10 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return read_catalog(tables.load(spark, root, "catalog_snapshots"))
 
 
+def catalog_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_quarantine(tables.load(spark, root, "catalog_snapshots"))
+
+
 def read_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return _events(spark, root)
 

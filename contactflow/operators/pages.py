@@ -500,6 +500,14 @@ def pick_profile_links_job(spark: SparkSession, root: str) -> DataFrame:
     return pick_profile_links(_facts(spark, root))
 
 
+def extraction_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return extraction_report(_facts(spark, root))
+
+
+def page_errors_job(spark: SparkSession, root: str) -> DataFrame:
+    return page_errors(_facts(spark, root))
+
+
 def to_speakers_job(spark: SparkSession, root: str) -> DataFrame:
     facts = _facts(spark, root)
     return to_speakers(extract_people(facts), facts)

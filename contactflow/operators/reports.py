@@ -9,6 +9,7 @@ from contactflow import tables
 from contactflow.functions import sqltext as Q
 from contactflow.functions import text as T
 from contactflow.operators.keep import distinct_rows
+from contactflow.schemas import CONTACT_COLUMNS
 
 # log2 of the nominal entries of the theta sketches. Below 2**14 distinct keys
 # a theta sketch is exact; above it the relative standard error is about
@@ -121,30 +122,53 @@ def stamp_run(stage_runs: DataFrame) -> DataFrame:
     return stage_runs.select("run_id", F.concat(prefix, F.lit("_"), stamp).alias("label"))
 
 
+def newest_run(stage_runs: DataFrame, stages: tuple[str, ...] = ("speakers",)) -> DataFrame:
+    """The one newest run among the given stages (greatest ``started_at``, then ``run_id``).
+
+    An aggregate with a single output row, so joining it to a large table is a
+    broadcast of a proven one-row side.
+    """
+    return (
+        stage_runs.filter(F.col("stage").isin(*stages))
+        .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
+        .filter(F.col("run_id").isNotNull())
+    )
+
+
 def latest_run_preview(
     stage_runs: DataFrame, speaker_rows: DataFrame, n: int = 500
 ) -> DataFrame:
     """The first ``n`` rows of the newest speakers run.
 
-    The newest run is chosen by an aggregate (``max_by``) that yields one row,
-    so the semi-join side is a proven single row; rows are then limited with
-    a top-``n`` sort (``TakeOrderedAndProject``).
+    Rows are limited with a top-``n`` sort (``TakeOrderedAndProject``), so
+    only ``n`` rows per partition travel to the final task.
     """
-    newest = (
-        stage_runs.filter(F.col("stage") == "speakers")
-        .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
-        .filter(F.col("run_id").isNotNull())
-    )
     cols = ["speaker_first_name", "speaker_last_name", "speaker_title", "company_name", "event_name", "source_url"]
     rows = distinct_rows(
-        speaker_rows.select("run_id", "ord", *cols).join(F.broadcast(newest), "run_id", "left_semi")
+        speaker_rows.select("run_id", "ord", *cols).join(
+            F.broadcast(newest_run(stage_runs, ("speakers",))), "run_id", "left_semi"
+        )
     )
     return rows.orderBy("ord").limit(n).select("run_id", "ord", *[T.nz(c).alias(c) for c in cols])
 
 
+def latest_snapshot(stage_runs: DataFrame, enriched: DataFrame) -> DataFrame:
+    """All rows of the newest enriched run, as export contact columns.
+
+    Clean runs are left out, so a run's cleaned copy never shadows the
+    enriched list it came from.
+    """
+    rows = enriched.join(F.broadcast(newest_run(stage_runs, ("enriched",))), "run_id", "left_semi")
+    return rows.select("run_id", "ord", *[T.nz(c).alias(c) for c in CONTACT_COLUMNS])
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 
+def latest_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
+    return latest_snapshot(tables.load(spark, root, "stage_runs"), tables.load(spark, root, "enriched_contacts"))
+
+
 def run_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return run_summary(tables.load(spark, root, "speaker_rows"))
 
@@ -237,7 +261,16 @@ SELECT campaign,
 FROM export_history GROUP BY campaign
 """
 
+NEWEST_ENRICHED_RUN_SQL = f"""
+WITH newest AS (
+  SELECT run_id FROM stage_runs WHERE stage = 'enriched'
+  ORDER BY started_at DESC, run_id DESC LIMIT 1)
+SELECT run_id, ord, {', '.join(f"{Q.nz(c)} AS {c}" for c in CONTACT_COLUMNS)}
+FROM enriched_contacts WHERE run_id IN (SELECT run_id FROM newest)
+"""
+
 REFERENCE_CASES = [
+    (latest_snapshot_job, NEWEST_ENRICHED_RUN_SQL),
     (run_summary_job, RUN_COUNTS_SQL),
     (top_companies_per_event_job, TOP_10_COMPANIES_SQL),
     (repeat_speakers_job, REPEAT_SPEAKERS_SQL),

@@ -242,6 +242,10 @@ def normalize_text_job(spark: SparkSession, root: str) -> DataFrame:
     return normalize_text(_speakers(spark, root))
 
 
+def quarantined_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    return quarantined_rows(_speakers(spark, root))
+
+
 def validate_speaker_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return validate_speaker_rows(_speakers(spark, root))
 
