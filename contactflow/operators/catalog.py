@@ -502,8 +502,18 @@ def parse_event_dates_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_event_dates(_events(spark, root))
 
 
+# The search the catalog job runs: allocator audiences, events from mid-2026
+# to the end of 2027, no webinars, a website to crawl.
+CATALOG_SEARCH = {
+    "audiences": ("allocators", "family office", "lps"),
+    "excluded": ("webinar",),
+    "month_window": ("2026-07", "2027-12"),
+    "require_website": True,
+}
+
+
 def filter_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    return filter_catalog(_events(spark, root))
+    return filter_catalog(_events(spark, root), **CATALOG_SEARCH)
 
 
 def shortlist_events_job(spark: SparkSession, root: str) -> DataFrame:
