@@ -1,9 +1,9 @@
 """Order-aware building blocks: keep-first dedupes and first-N caps.
 
 Row order is part of every answer, so each ordered relation carries an order
-column (``ord``) and "first" always means "smallest ``ord``". Batch
-``dropDuplicates`` keeps an arbitrary row and is only used where the dropped
-rows are exact copies.
+column (``ord``) and "first" always means "smallest ``ord``". ``distinct``
+keeps an arbitrary one of equal rows and is only used where the dropped rows
+are whole-row copies.
 """
 
 from __future__ import annotations
@@ -49,26 +49,36 @@ def cap_first_n(
 ) -> DataFrame:
     """Keep the first ``n`` rows of each group; ``n <= 0`` keeps everything.
 
-    ``copy_key`` names columns under which equal rows are copies that count
-    once (e.g. ``run_id, ord`` of a table loaded twice). Copies share a
-    ``dense_rank`` and are then folded without a second shuffle, because the
-    fold key extends the window's partition key. The rank filter becomes a
+    ``copy_key`` names columns under which equal rows are whole-row copies
+    that count once (e.g. ``run_id, ord`` of a table loaded twice). Copies
+    share a ``dense_rank`` and are then folded by ``distinct``, which needs no
+    second shuffle because the window's partitioning already groups them. The rank filter becomes a
     ``WindowGroupLimit`` that trims each group to ``n`` rows map-side, which
     bounds the work a hot group sends to one task.
     """
     if n <= 0:
-        return df.dropDuplicates(list(copy_key)) if copy_key else df
+        return df.distinct() if copy_key else df
     w = Window.partitionBy(*group).orderBy(F.col(order))
     rank = F.dense_rank() if copy_key else F.row_number()
     capped = df.withColumn("_rank", rank.over(w)).filter(F.col("_rank") <= n).drop("_rank")
     if copy_key:
-        capped = capped.dropDuplicates(list(dict.fromkeys([*group, *copy_key])))
+        capped = capped.distinct()
     return capped
 
 
 def distinct_rows(df: DataFrame, key: Sequence[str] = ("run_id", "ord")) -> DataFrame:
-    """Fold rows loaded more than once; rows equal in ``key`` are copies."""
-    return df.dropDuplicates(list(key))
+    """Fold rows loaded more than once; rows equal in ``key`` are whole-row copies.
+
+    Because copies agree in every column, a plain ``distinct`` over the
+    projected columns removes them. It plans as a hash aggregate with no
+    aggregate buffers (map-side combine, no sort), where ``dropDuplicates`` on
+    the key would keep the first of each string column and fall back to a
+    sort-based aggregate. ``key`` documents which columns identify a row.
+    """
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_rows needs the key columns {missing}")
+    return df.distinct()
 
 
 def nulls_to_empty(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ common names cannot fan out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactflow import tables
@@ -102,13 +102,7 @@ def _matched_rows(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
     return matches.join(speakers, ["run_id", "ord"])
 
 
-def last_context(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """Per run and matched person, the highest-``ord`` matched row's context.
-
-    When several rows of a run match one person, that last row supplies the
-    event context (and the fallback company) for all of them.
-    """
-    matched = _matched_rows(speaker_rows, directory)
+def _last_of(matched: DataFrame) -> DataFrame:
     last = F.max_by(
         F.struct(
             "ord",
@@ -120,9 +114,16 @@ def last_context(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
     per_person = matched.groupBy("run_id", "person_id").agg(
         last.alias("_last"), F.count(F.lit(1)).alias("n_rows")
     )
-    return per_person.select(
-        "run_id", "person_id", "_last.*", "n_rows"
-    )
+    return per_person.select("run_id", "person_id", "_last.*", "n_rows")
+
+
+def last_context(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per run and matched person, the highest-``ord`` matched row's context.
+
+    When several rows of a run match one person, that last row supplies the
+    event context (and the fallback company) for all of them.
+    """
+    return _last_of(_matched_rows(speaker_rows, directory))
 
 
 def enrich_matches(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
@@ -149,20 +150,26 @@ def enrich_speakers(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
 
     One row per matched speaker row. Directory values replace scraped ones;
     the event context and fallback company come from the run's last row
-    matched to the same person.
+    matched to the same person. The context is a window over (run, person):
+    one exchange and no self-join, and a window group holds one person's
+    rows within one run, which stays small however large the run is.
     """
-    matches = match_people(speaker_rows, directory).select("run_id", "ord", "person_id")
-    context = last_context(speaker_rows, directory).select(
-        "run_id",
-        "person_id",
-        *EVENT_CONTEXT_COLUMNS,
-        F.col("company_name").alias("_fallback_company"),
-    )
+    matched = _matched_rows(speaker_rows, directory)
+    last = F.max_by(
+        F.struct(
+            *[T.nz(c).alias(c) for c in EVENT_CONTEXT_COLUMNS],
+            T.nz("company_name").alias("_fallback_company"),
+        ),
+        "ord",
+    ).over(Window.partitionBy("run_id", "person_id"))
+    rows = matched.select("run_id", "ord", "person_id", last.alias("_ctx"))
     flat = flatten_directory(directory).withColumnRenamed("company_name", "_dir_org")
-    joined = matches.join(context, ["run_id", "person_id"]).join(flat, "person_id")
-    company = F.when(T.is_blank("_dir_org"), F.col("_fallback_company")).otherwise(F.col("_dir_org"))
+    joined = rows.join(flat, "person_id")
+    company = F.when(T.is_blank("_dir_org"), F.col("_ctx._fallback_company")).otherwise(F.col("_dir_org"))
     out = [c if c != "company_name" else company.alias("company_name") for c in DIRECTORY_CONTACT_COLUMNS]
-    return joined.select("run_id", "ord", "person_id", *out, *EVENT_CONTEXT_COLUMNS)
+    return joined.select(
+        "run_id", "ord", "person_id", *out, *[F.col(f"_ctx.{c}").alias(c) for c in EVENT_CONTEXT_COLUMNS]
+    )
 
 
 def resolve_domains(speaker_rows: DataFrame, org_domains: DataFrame) -> DataFrame:
