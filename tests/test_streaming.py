@@ -51,3 +51,30 @@ def test_first_seen_emits_each_key_once(spark, data_dir):
     want = S.email_keys(tables.load(spark, root, "export_history")).groupBy("email_key").agg(F.count("*").alias("n"))
     assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
     assert {r.email_key for r in firsts.collect()} == {r.email_key for r in want.collect()}
+
+
+def test_horizon_dedupe_drops_repeats_and_late_rows(spark):
+    # Made-up export rows arriving in three files, one micro-batch each.
+    def day(d, h=0):
+        return f"2026-03-{d:02d} {h:02d}:00:00"
+
+    arrivals = [
+        [(1, "a@x.example", "c1", day(10)), (2, "B@x.example ", "c1", day(10))],
+        [(3, "a@x.example", "c2", day(10, 1)), (4, "c@x.example", "c2", day(5)), (5, " A@X.example", "c2", day(20))],
+        [(6, "a@x.example", "c3", day(20, 1))],
+    ]
+    schema = "history_id bigint, email string, campaign string, exported_at timestamp, received_at timestamp"
+    folder = tempfile.mkdtemp(prefix="horizon-in-")
+    work = tempfile.mkdtemp(prefix="horizon-")
+    for rows in arrivals:
+        df = spark.createDataFrame([(i, e, c, t, t) for i, e, c, t in rows], "history_id bigint, email string, campaign string, exported_at string, received_at string")
+        df.select(
+            "history_id", "email", "campaign",
+            F.col("exported_at").cast("timestamp").alias("exported_at"),
+            F.col("received_at").cast("timestamp").alias("received_at"),
+        ).write.mode("append").parquet(folder)
+        stream = S.read_stream(spark, folder, schema)
+        query = S.first_seen_within(stream, "1 day").writeStream.format("parquet").option("path", f"{work}/out")
+        S._run(query.outputMode("append"), f"{work}/ckpt")
+    got = sorted((r.email_key, r.history_id) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [("a@x.example", 1), ("a@x.example", 6), ("b@x.example", 2)]
