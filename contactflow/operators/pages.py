@@ -390,15 +390,21 @@ def with_tier(facts: DataFrame) -> DataFrame:
     return staged.select("fetch_id", "url", "text", "errors", tier.alias("tier"), people.alias("people"))
 
 
-def extract_people(facts: DataFrame) -> DataFrame:
-    """People of the first extractor tier that finds any, per page."""
+def extract_people(facts: DataFrame, keep_url: bool = False) -> DataFrame:
+    """People of the first extractor tier that finds any, per page.
+
+    ``keep_url`` also returns each page's ``url``, for callers that need it
+    without joining back to the page facts.
+    """
     tiered = with_tier(facts)
-    rows = tiered.select("fetch_id", "tier", F.posexplode("people").alias("pos", "p"))
+    extra = ["url"] if keep_url else []
+    rows = tiered.select("fetch_id", *extra, "tier", F.posexplode("people").alias("pos", "p"))
     return rows.select(
         "fetch_id",
         F.col("pos").cast("bigint").alias("pos"),
         "tier",
         *[F.col(f"p.{f}").alias(f) for f in PERSON_FIELDS],
+        *extra,
     )
 
 
@@ -436,11 +442,9 @@ def _path_category(url: Column) -> Column:
     return F.coalesce(F.try_element_at(mapping, path), F.lit("speaker"))
 
 
-def to_speakers(people: DataFrame, facts: DataFrame) -> DataFrame:
-    """Extracted people in the 14-column speaker shape, without event context."""
-    urls = facts.select("fetch_id", "url")
-    joined = people.join(urls, "fetch_id")
-    return joined.select(
+def to_speakers(people: DataFrame) -> DataFrame:
+    """Extracted people (with their page ``url``) in the speaker shape, without event context."""
+    return people.select(
         "fetch_id",
         "pos",
         T.nz("first_name").alias("speaker_first_name"),
@@ -509,5 +513,4 @@ def page_errors_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def to_speakers_job(spark: SparkSession, root: str) -> DataFrame:
-    facts = _facts(spark, root)
-    return to_speakers(extract_people(facts), facts)
+    return to_speakers(extract_people(_facts(spark, root), keep_url=True))

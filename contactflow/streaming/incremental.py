@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,11 +197,16 @@ def stream_people(stream: DataFrame, out_path: str, errors_path: str, checkpoint
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        facts = pages.page_facts(batch)
-        people = pages.extract_people(facts).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(people, out_path, ["batch_id"])
-        errors = pages.page_errors(facts).withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(errors, errors_path, ["batch_id"])
+        # The page facts feed two outputs; keep them for the life of this
+        # batch so each page is parsed once (a lost block is recomputed).
+        facts = pages.page_facts(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            people = pages.extract_people(facts).withColumn("batch_id", F.lit(batch_id))
+            _overwrite_partitions(people, out_path, ["batch_id"])
+            errors = pages.page_errors(facts).withColumn("batch_id", F.lit(batch_id))
+            _overwrite_partitions(errors, errors_path, ["batch_id"])
+        finally:
+            facts.unpersist()
 
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
 

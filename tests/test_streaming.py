@@ -78,3 +78,19 @@ def test_horizon_dedupe_drops_repeats_and_late_rows(spark):
         S._run(query.outputMode("append"), f"{work}/ckpt")
     got = sorted((r.email_key, r.history_id) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [("a@x.example", 1), ("a@x.example", 6), ("b@x.example", 2)]
+
+
+def test_streamed_page_people_equal_batch_extraction(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    folder, pieces = _split_table(spark, root, "crawled_pages", 2)
+    schema = tables.load(spark, root, "crawled_pages").schema
+    work = tempfile.mkdtemp(prefix="page-people-")
+    for piece in pieces:
+        piece.write.mode("append").parquet(folder)
+        S.stream_people(S.read_stream(spark, folder, schema), f"{work}/people", f"{work}/errors", f"{work}/ckpt")
+    cols = ["fetch_id", "pos", "tier", "first_name", "last_name", "title", "company", "linkedin"]
+    got = spark.read.parquet(f"{work}/people").select(*cols)
+    from contactflow.operators import pages
+
+    want = pages.extract_people(pages.page_facts(tables.load(spark, root, "crawled_pages"))).select(*cols)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
