@@ -1,7 +1,7 @@
-"""Text expressions for the DuckDB reference queries kept beside each job.
+"""Text expressions for the DuckDB statements kept beside each job.
 
-The reference queries state what a job returns in plain SQL over the input
-tables; tests run them in DuckDB and compare the rows with the Spark job's.
+Each statement says what a job returns in plain SQL over the input tables;
+tests run them in DuckDB and compare the rows with the Spark job's.
 DuckDB's regular expressions are RE2, whose ``\\s`` is ASCII only, so Python's
 ``str.strip`` whitespace is spelled out as an explicit class here.
 """

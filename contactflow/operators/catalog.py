@@ -528,7 +528,7 @@ def discover_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return discover_catalog(tables.load(spark, root, "discovery_responses"))
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+# DuckDB SQL stating what each job returns, compared with the job in tests ----
 
 def _event_columns_sql(ev: str = "ev") -> str:
     def s(f: str) -> str:
@@ -680,7 +680,7 @@ SELECT snapshot_id, any_value(prompt), any_value(mode), any_value(discovered_at)
 FROM {_EVENTS} GROUP BY snapshot_id
 """
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (read_catalog_job, CATALOG_EVENTS_SQL),
     (discover_catalog_job, DISCOVERED_EVENTS_SQL),
     (write_catalog_job, SNAPSHOT_ENVELOPES_SQL),

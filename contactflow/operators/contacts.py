@@ -224,7 +224,7 @@ def merge_contact_master_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+# DuckDB SQL stating what each job returns, compared with the job in tests ----
 
 _CONTACT_VALUES = ", ".join(f"{Q.nz(c)} AS {c}" for c in CONTACT_COLUMNS)
 
@@ -308,7 +308,7 @@ def _first_3_per_company_job(spark: SparkSession, root: str) -> DataFrame:
     return cap_per_company_job(spark, root, 3)
 
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (require_email_job, ROWS_WITH_EMAIL_SQL),
     (exclude_titles_job, ROWS_WITHOUT_HOST_TITLES_SQL),
     (dedupe_emails_job, FIRST_ROW_PER_EMAIL_SQL),

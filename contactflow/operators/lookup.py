@@ -1,8 +1,8 @@
 """Lookups of distinct keys through a caller-supplied remote service.
 
-The reference workflow asks a people-directory service about each speaker,
-ten keys per request, retrying rate-limited calls with a doubling pause. Here
-the keys are made distinct in Spark first (so a key repeated a million times
+A people-directory service answers questions about speakers ten keys per
+request and rate-limits its callers, so failed calls are retried with a
+doubling pause. The keys are made distinct in Spark first (so a key repeated a million times
 costs one call), spread over partitions, and each task calls the service for
 batches of ten of its keys. Every key gets a row: the answer, or the error of
 its last attempt, and the number of attempts. Task retries repeat calls, so

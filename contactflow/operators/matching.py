@@ -268,7 +268,7 @@ def match_rate_by_event_job(spark: SparkSession, root: str) -> DataFrame:
     return match_rate_by_event(*_inputs(spark, root))
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+# DuckDB SQL stating what each job returns, compared with the job in tests ----
 
 _SPEAKER_KEYS = f"""(
   SELECT run_id, ord, event_name, event_date, event_location, talk_title, company_name,
@@ -357,7 +357,7 @@ FROM {_SPEAKER_KEYS} s LEFT JOIN {_MATCHES} m USING (run_id, ord)
 WHERE s.event_name IS NOT NULL GROUP BY s.event_name
 """
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (match_people_job, SPEAKER_DIRECTORY_MATCHES_SQL),
     (flatten_directory_job, FLAT_DIRECTORY_SQL),
     (last_context_job, LAST_MATCHED_CONTEXT_SQL),

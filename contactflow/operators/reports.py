@@ -200,7 +200,7 @@ def latest_run_preview_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+# DuckDB SQL stating what each job returns, compared with the job in tests ----
 
 RUN_COUNTS_SQL = f"""
 SELECT run_id, count(*), count(DISTINCT event_name),
@@ -269,7 +269,7 @@ SELECT run_id, ord, {', '.join(f"{Q.nz(c)} AS {c}" for c in CONTACT_COLUMNS)}
 FROM enriched_contacts WHERE run_id IN (SELECT run_id FROM newest)
 """
 
-REFERENCE_CASES = [
+SQL_CASES = [
     (latest_snapshot_job, NEWEST_ENRICHED_RUN_SQL),
     (run_summary_job, RUN_COUNTS_SQL),
     (top_companies_per_event_job, TOP_10_COMPANIES_SQL),

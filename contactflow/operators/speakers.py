@@ -250,7 +250,7 @@ def validate_speaker_rows_job(spark: SparkSession, root: str) -> DataFrame:
     return validate_speaker_rows(_speakers(spark, root))
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+# DuckDB SQL stating what each job returns, compared with the job in tests ----
 
 _S = Q.DISTINCT_SPEAKERS
 

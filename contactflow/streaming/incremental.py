@@ -75,7 +75,7 @@ def clean_new_runs(
     enriched_runs = stage_runs.filter(F.col("stage") == "enriched").select("run_id").distinct()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(F.broadcast(enriched_runs), "run_id", "left_semi").withColumn(
+        rows = batch.join(enriched_runs, "run_id", "left_semi").withColumn(
             "batch_id", F.lit(batch_id)
         )
         _overwrite_partitions(rows, staging_path, ["run_id", "batch_id"])
@@ -224,7 +224,7 @@ def stream_page_people(spark: SparkSession, root: str, work: str | None = None)
     )
 
 
-# Reference SQL (DuckDB) over the input tables, used by the tests ------------
+# DuckDB SQL stating what each job returns, compared with the job in tests ----
 
 CLEANED_ENRICHED_RUNS_SQL = contacts.EXPORT_CONTACTS_SQL.replace(
     "FROM enriched_contacts\n  WHERE NOT",

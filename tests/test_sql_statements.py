@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same tables."""
+"""Each job against the SQL statement of what it returns, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 import pytest
 
 from contactflow.operators import build, catalog, contacts, matching, reports, speakers
+from contactflow.streaming import incremental
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import register_views
 
@@ -25,11 +26,15 @@ CASES = [
     (speakers.valid_names_job, speakers.PLAUSIBLE_NAMES_SQL),
     (speakers.guess_websites_job, speakers.COMPANY_WEBSITES_SQL),
 ]
-CASES += getattr(contacts, "REFERENCE_CASES", [])
-CASES += getattr(matching, "REFERENCE_CASES", [])
-CASES += getattr(reports, "REFERENCE_CASES", [])
-CASES += catalog.REFERENCE_CASES
-CASES += build.REFERENCE_CASES
+CASES += contacts.SQL_CASES
+CASES += matching.SQL_CASES
+CASES += reports.SQL_CASES
+CASES += catalog.SQL_CASES
+CASES += build.SQL_CASES
+CASES += [
+    (incremental.ingest_new_runs, incremental.CLEANED_ENRICHED_RUNS_SQL),
+    (incremental.first_seen_contacts, incremental.EMAIL_KEY_COUNTS_SQL),
+]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -40,7 +45,7 @@ def folder(request, data_dir, duck):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, duck, folder, job, sql):
+def test_job_matches_its_sql(spark, duck, folder, job, sql):
     register_views(duck, folder)
     problem = diff(spark_rows(job(spark, folder)), duck_rows(duck, sql))
     assert problem is None, problem
