@@ -291,6 +291,16 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return latest.select("url", "_f.fetch_id", "_f.usable")
 
 
+def latest_fetch_ids(pages: DataFrame) -> DataFrame:
+    """Each URL's latest fetch id, read from the small columns only.
+
+    Jobs that go on to parse the page decide usability in that same scan,
+    so the ``html`` column is read once per job.
+    """
+    latest = pages.groupBy("url").agg(F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id"))
+    return latest
+
+
 def attach_pages(frontier: DataFrame, pages: DataFrame) -> DataFrame:
     """Each frontier URL with its latest fetch id and whether that fetch is usable."""
     joined = frontier.join(latest_fetches(pages), "url", "left")
