@@ -101,9 +101,9 @@ def ingest_new_runs(spark: SparkSession, root: str, work: str | None = None) ->
         f"{work}/staging",
         f"{work}/checkpoint",
     )
-    return _read_or_empty(spark, out, contacts.clean_contacts(spark.read.parquet(path).limit(0))).select(
-        "run_id", "ord", *CONTACT_COLUMNS
-    )
+    cleaned = _read_or_empty(spark, out, contacts.clean_contacts(spark.read.parquet(path).limit(0)))
+    # run_id comes back from partition folder names; restore its type.
+    return cleaned.select(F.col("run_id").cast("bigint").alias("run_id"), "ord", *CONTACT_COLUMNS)
 
 
 def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
