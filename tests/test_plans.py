@@ -44,3 +44,22 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def _formatted(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    # Keep-first: a partial aggregate sits below the exchange.
+    plan = _formatted(speakers.dedupe_event_job(spark, root))
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning")
+    # First-N cap: the group limit runs on the map side as well as after the exchange.
+    plan = _formatted(speakers.cap_per_event_job(spark, root))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_copies_fold_with_a_hash_aggregate(spark, data_dir):
+    plan = _formatted(speakers.read_stage_job(spark, os.path.join(data_dir, "sf0.01")))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
