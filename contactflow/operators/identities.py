@@ -3,7 +3,9 @@
 Rows are linked when they share a normalised email, a directory id or a
 profile link. The links form a bipartite graph of rows and keys; every row
 starts labelled with itself, and each round takes, per key, the smallest
-label of its rows, then, per row, the smallest label of its keys. Both steps
+label of its rows, then, per row, the smallest label of its keys, and then
+the label of the row its label names (pointer jumping, so long chains of
+links collapse in a logarithmic number of rounds). Both steps
 are aggregations with map-side combine, so a key shared by a third of all rows
 still sends one partial minimum per partition through the shuffle, and the
 rows-to-keys join relies on adaptive skew splitting. Each round's labels are
@@ -45,16 +47,25 @@ def resolve_person_identities(enriched: DataFrame, max_rounds: int = MAX_ROUNDS)
     for _ in range(max_rounds):
         key_labels = edges.join(labels, ["run_id", "ord"]).groupBy("key").agg(F.min("label").alias("klabel"))
         from_keys = edges.join(key_labels, "key").groupBy("run_id", "ord").agg(F.min("klabel").alias("klabel"))
+        stepped = labels.join(from_keys, ["run_id", "ord"], "left").select(
+            "run_id",
+            "ord",
+            F.least(F.col("label"), F.coalesce(F.col("klabel"), F.col("label"))).alias("label"),
+            F.col("label").alias("_before"),
+        )
+        # Pointer jumping: take the label of the row named by the label, so a
+        # chain of links collapses in a logarithmic number of rounds.
+        named = stepped.select(F.struct("run_id", "ord").alias("label"), F.col("label").alias("_jump"))
         updated = (
-            labels.join(from_keys, ["run_id", "ord"], "left")
+            stepped.join(named, "label", "left")
             .select(
                 "run_id",
                 "ord",
-                F.when(F.col("klabel").isNotNull() & (F.col("klabel") < F.col("label")), F.col("klabel"))
-                .otherwise(F.col("label"))
-                .alias("label"),
-                (F.col("klabel").isNotNull() & (F.col("klabel") < F.col("label"))).alias("_moved"),
+                F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+                "_before",
             )
+            .withColumn("_moved", F.col("label") < F.col("_before"))
+            .drop("_before")
             .checkpoint()
         )
         moved = updated.filter("_moved").limit(1).count()

@@ -66,3 +66,16 @@ def test_chain_needs_several_rounds(spark):
     df = spark.createDataFrame(rows, "run_id bigint, ord bigint, person_id bigint, email string, person_linkedin_url string")
     got = sorted(tuple(r) for r in resolve_person_identities(df).collect())
     assert got == [(1, 0, 1, 0, 4), (1, 1, 1, 0, 4), (2, 0, 1, 0, 4), (3, 7, 1, 0, 4), (3, 8, 3, 8, 1)]
+
+
+def test_long_chain_resolves_to_one_identity(spark):
+    # Made-up rows: row i shares an email with row i+1 (even i) or a directory id (odd i).
+    n = 40
+    rows = []
+    for i in range(n):
+        email = f"e{i // 2}@x.example"
+        pid = (i + 1) // 2 + 1000
+        rows.append((1, i, pid, email, None))
+    df = spark.createDataFrame(rows, "run_id bigint, ord bigint, person_id bigint, email string, person_linkedin_url string")
+    got = {(r.cluster_run_id, r.cluster_ord, r.size) for r in resolve_person_identities(df).collect()}
+    assert got == {(1, 0, n)}
