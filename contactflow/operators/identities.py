@@ -39,11 +39,9 @@ def identity_keys(enriched: DataFrame) -> DataFrame:
 
 def resolve_person_identities(enriched: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per row, the smallest ``(run_id, ord)`` of its component and the component size."""
-    spark = enriched.sparkSession
-    tables.checkpoint_base(spark)
     nodes = enriched.select("run_id", "ord").distinct()
-    edges = identity_keys(enriched).checkpoint()
-    labels = nodes.select("run_id", "ord", F.struct("run_id", "ord").alias("label")).checkpoint()
+    edges = tables.materialize(identity_keys(enriched))
+    labels = tables.materialize(nodes.select("run_id", "ord", F.struct("run_id", "ord").alias("label")))
     for _ in range(max_rounds):
         key_labels = edges.join(labels, ["run_id", "ord"]).groupBy("key").agg(F.min("label").alias("klabel"))
         from_keys = edges.join(key_labels, "key").groupBy("run_id", "ord").agg(F.min("klabel").alias("klabel"))
@@ -66,8 +64,8 @@ def resolve_person_identities(enriched: DataFrame, max_rounds: int = MAX_ROUNDS)
             )
             .withColumn("_moved", F.col("label") < F.col("_before"))
             .drop("_before")
-            .checkpoint()
         )
+        updated = tables.materialize(updated)
         moved = updated.filter("_moved").limit(1).count()
         labels = updated.drop("_moved")
         if moved == 0:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Input tables of the contact jobs; each is one Parquet file or folder named
@@ -77,3 +78,20 @@ def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint and return the checkpointed frame.
+
+    A reliable checkpoint writes its data in a second pass after the first
+    job; the rows are kept (memory, spilling to disk) for the length of this
+    call so that the second pass reads them instead of recomputing the whole
+    plan. The result reads from the shared checkpoint folder, cut from its
+    lineage, so later stages survive the loss of any executor.
+    """
+    checkpoint_base(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
