@@ -85,12 +85,13 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Pages spread over at least as many partitions as the cluster has cores.
+    """A page table scan spread over at least as many partitions as there are cores.
 
-    A small page table may sit in one file with one row group and scan as a
-    single partition, which would parse every page in one task. Only then are
-    the pages redistributed by ``fetch_id``; a large table keeps its scan
-    partitions and pays no shuffle.
+    Meant for a table as read from storage, where counting partitions only
+    plans the file splits. A small page table may sit in one file with one
+    row group and scan as a single partition, which would parse every page in
+    one task; only then are the pages redistributed by ``fetch_id``. A large
+    table keeps its scan partitions and pays no shuffle.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() >= cores:
@@ -98,16 +99,22 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores * 2, "fetch_id")
 
 
+def load_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The crawled page table of a folder, spread for the parsing pass."""
+    return spread_pages(tables.load(spark, root, "crawled_pages"))
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """One row of raw page facts per usable fetch, plus its ``content`` and page text.
 
     ``text`` is the fetcher's ``content`` when non-blank, else the visible DOM
     text. A page that fails to parse yields empty facts and an ``errors`` entry
     rather than failing the job. ``content`` passes through the Arrow batches
-    untouched, so no join is needed to bring it back.
+    untouched, so no join is needed to bring it back. Pages are parsed in the
+    partitions they arrive in; ``load_pages`` spreads a small table first.
     """
     _ship_helpers()
-    usable = spread_pages(usable_pages(pages).select("fetch_id", "url", "html", "content"))
+    usable = usable_pages(pages).select("fetch_id", "url", "html", "content")
     facts = usable.mapInArrow(_facts_batches, FACTS_SCHEMA)
     return facts.withColumn(
         "text", F.when(~T.is_blank("content"), F.col("content")).otherwise(F.col("dom_text"))
@@ -461,7 +468,7 @@ def to_speakers(people: DataFrame) -> DataFrame:
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return page_facts(tables.load(spark, root, "crawled_pages"))
+    return page_facts(load_pages(spark, root))
 
 
 def page_text_job(spark: SparkSession, root: str) -> DataFrame:

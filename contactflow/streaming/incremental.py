@@ -199,7 +199,7 @@ def stream_people(stream: DataFrame, out_path: str, errors_path: str, checkpoint
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         # The page facts feed two outputs; keep them for the life of this
         # batch so each page is parsed once (a lost block is recomputed).
-        facts = pages.page_facts(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        facts = pages.page_facts(pages.spread_pages(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             people = pages.extract_people(facts).withColumn("batch_id", F.lit(batch_id))
             _overwrite_partitions(people, out_path, ["batch_id"])
