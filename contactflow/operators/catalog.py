@@ -221,8 +221,11 @@ def write_catalog(events: DataFrame) -> DataFrame:
 
 
 def write_catalog_files(envelopes: DataFrame, path: str) -> None:
-    """Write each snapshot envelope as one JSON document (one per line)."""
-    envelopes.write.mode("overwrite").json(path)
+    """Write each snapshot envelope as one JSON document (one per line).
+
+    ``path`` must not exist yet; nothing already there is replaced.
+    """
+    envelopes.write.json(path)
 
 
 def select_events(picks: DataFrame, events: DataFrame) -> DataFrame:
@@ -466,7 +469,7 @@ def write_discovered_snapshots(responses: DataFrame, path: str) -> None:
     """Write one snapshot envelope per parsed reply and one error row per failed reply."""
     events = discover_catalog(responses).withColumnRenamed("response_id", "snapshot_id")
     write_catalog_files(write_catalog(events), f"{path}/snapshots")
-    parse_responses(responses).filter(~F.col("ok")).write.mode("overwrite").parquet(f"{path}/errors")
+    parse_responses(responses).filter(~F.col("ok")).write.parquet(f"{path}/errors")
 
 
 # Jobs over a folder of tables -------------------------------------------------

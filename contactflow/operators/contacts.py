@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from contactflow import tables
 from contactflow.functions import sqltext as Q
 from contactflow.functions import text as T
-from contactflow.operators.keep import cap_first_n, keep_first, nulls_to_empty
+from contactflow.operators.keep import cap_first_n, keep_first
 from contactflow.schemas import CONTACT_COLUMNS
 
 

@@ -2,12 +2,16 @@
 
 Rows of a run are brought to one task (a single file has a single writer) and
 sorted by ``ord`` there; the writer starts a new file for each ``file_name``
-value, so every run becomes one CSV with the stage header. Re-running
-replaces the files of the runs it writes and leaves other runs alone.
+value, so every run becomes one CSV with the stage header. Each export is a
+new version folder; readers take the newest, so re-running replaces the
+export without deleting anything.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,37 +41,40 @@ def speaker_stage_rows(stage_runs: DataFrame, speaker_rows: DataFrame) -> DataFr
 
 
 def write_stage_files(stage_rows: DataFrame, path: str) -> DataFrame:
-    """Write one CSV per ``file_name`` under ``path``; return lines written per run.
+    """Write one CSV per ``file_name`` under a new version folder of ``path``.
 
-    Files land in ``path/file_name=<name>/``; only the runs being written are
-    replaced. Returns ``run_id, file_name, n_lines``.
+    Files land in ``path/v=<version>/file_name=<name>/``. Each call writes a
+    new version and deletes nothing; ``read_stage_files`` reads the newest
+    version, so re-running replaces the previous export for every reader.
+    Returns ``run_id, file_name, n_lines``.
     """
+    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
     ordered = stage_rows.repartition("file_name").sortWithinPartitions("file_name", "ord")
     (
         ordered.select(*SPEAKER_COLUMNS, "file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
+        .write.options(**CSV_OPTIONS)
         .partitionBy("file_name")
-        .csv(path)
+        .csv(f"{path.rstrip('/')}/v={version}")
     )
     return stage_rows.groupBy("run_id", "file_name").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def read_stage_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read stage files back: the 14 speaker columns as text plus ``file_name``.
+    """Read the newest version of the stage files: the 14 speaker columns and ``file_name``.
 
     ``multiLine`` keeps quoted line breaks inside their cell; the header of
     each file names its columns.
     """
-    schema = ", ".join(f"{c} string" for c in SPEAKER_COLUMNS) + ", file_name string"
-    return (
+    schema = ", ".join(f"{c} string" for c in SPEAKER_COLUMNS) + ", file_name string, v string"
+    rows = (
         spark.read.options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)
     )
+    newest = rows.agg(F.max("v").alias("v"))
+    return rows.join(F.broadcast(newest), "v", "left_semi").drop("v")
 
 
 def write_stage_job(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,11 @@ def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write ``df`` partitioned by ``by``, replacing only the partitions it holds.
+
+    The partitions replaced are ones this stream wrote itself for the same
+    batch (or run) in an earlier attempt; all others are left untouched.
+    """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
