@@ -1,4 +1,7 @@
-"""Name, title, role and website rules on hand-made values."""
+"""Name, title, role and website rules on hand-made values.
+
+All names, titles and companies below are made up for the tests.
+"""
 
 from __future__ import annotations
 
