@@ -140,3 +140,51 @@ def test_extract_people_takes_first_tier_with_people(facts):
 
 def test_broken_markup_does_not_fail(facts):
     assert P.extract_people(facts).filter("fetch_id = 7").count() == 0
+
+
+PROFILES = """<html><body>
+<div class="team-member"><h4>Nora  Vik</h4><p>Managing Partner</p><p>Vik Capital</p>
+<a href="https://x.example/LinkedIn.com/in/nora">profile</a></div>
+<div class="team-member"><h4>Omar Haddad</h4><p>Head of Research, Haddad Advisors</p></div>
+<div class="team-member"><b>Pia Lund</b><p>Analyst at Lund Fund</p></div>
+<div class="team-member"><p>No heading in this card at all</p></div>
+</body></html>"""
+
+
+@pytest.fixture(scope="module")
+def profile_facts(spark):
+    ts = dt.datetime(2026, 1, 1)
+    data = [
+        (21, "https://e.example/sponsors", True, PROFILES, None, ts),
+        (22, "https://e.example/speakers/", True, AGENDA, None, ts),
+        (23, "https://e.example", True, JSONLD, None, ts),
+    ]
+    df = spark.createDataFrame(
+        data, "fetch_id bigint, url string, ok boolean, html string, content string, fetched_at timestamp"
+    )
+    return P.page_facts(df).cache()
+
+
+def test_profile_cards(profile_facts):
+    got = _rows(P.profile_cards(profile_facts), "fetch_id", "pos", "first_name", "last_name", "title", "company", "linkedin")
+    assert got == [
+        # The name line keeps its double space, so it is not equal to the
+        # collapsed name and is read as the first detail line (the company).
+        (21, 0, "Nora", "Vik", "Managing Partner", "Nora  Vik", "https://x.example/LinkedIn.com/in/nora"),
+        (21, 1, "Omar", "Haddad", "Head of Research", "Haddad Advisors", ""),
+        (21, 2, "Pia", "Lund", "Analyst", "Lund Fund", ""),
+    ]
+
+
+def test_pick_profile_links(profile_facts):
+    got = {r.fetch_id: (r.link, r.link_any_case) for r in P.pick_profile_links(profile_facts).collect()}
+    assert got[21] == ("", "https://x.example/LinkedIn.com/in/nora")
+    assert got[22] == ("https://example.example/linkedin.com/in/cleo-m", "https://example.example/LINKEDIN.com/in/x")
+    assert got[23] == ("", "")
+
+
+def test_to_speakers_categories(profile_facts):
+    rows = P.to_speakers(P.extract_people(profile_facts, keep_url=True)).collect()
+    cats = {r.fetch_id: r.category for r in rows}
+    assert cats == {21: "sponsor", 23: "speaker"}
+    assert {r.source_url for r in rows if r.fetch_id == 21} == {"https://e.example/sponsors"}
