@@ -32,20 +32,30 @@ def directory_keys(directory: DataFrame) -> DataFrame:
     )
 
 
-def match_people(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
+def match_people(
+    speaker_rows: DataFrame, directory: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """At most one directory person per distinct speaker row.
 
     Returns ``run_id, ord, person_id, match_level, n_candidates`` for matched
-    rows only. ``match_level`` is ``name_company`` when the speaker's company
-    had to match too, else ``name``.
+    rows only, plus the speaker columns named in ``carry``. ``match_level`` is
+    ``name_company`` when the speaker's company had to match too, else
+    ``name``. Carrying columns through the match saves a join back to the
+    speaker rows.
     """
+    extra = [c for c in carry if c not in ("run_id", "ord")]
     speakers = distinct_rows(
-        speaker_rows.select("run_id", "ord", "speaker_first_name", "speaker_last_name", "company_name")
+        speaker_rows.select(
+            "run_id",
+            "ord",
+            *dict.fromkeys(["speaker_first_name", "speaker_last_name", "company_name", *extra]),
+        )
     ).select(
         "run_id",
         "ord",
         _name_key("speaker_first_name", "speaker_last_name").alias("name_key"),
         T.norm("company_name").alias("org_key"),
+        *extra,
     ).filter(F.col("name_key") != "")
 
     keys = directory_keys(directory).filter(F.col("name_key") != "")
@@ -58,7 +68,7 @@ def match_people(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
 
     with_company = speakers.filter(F.col("org_key") != "").join(by_name_org, ["name_key", "org_key"])
     name_only = speakers.filter(F.col("org_key") == "").join(by_name, "name_key")
-    cols = ["run_id", "ord", "person_id", "match_level", "n_candidates"]
+    cols = ["run_id", "ord", "person_id", "match_level", "n_candidates", *extra]
     return with_company.withColumn("match_level", F.lit("name_company")).select(*cols).unionByName(
         name_only.withColumn("match_level", F.lit("name")).select(*cols)
     )
@@ -95,11 +105,7 @@ def flatten_directory(directory: DataFrame) -> DataFrame:
 
 
 def _matched_rows(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
-    matches = match_people(speaker_rows, directory)
-    speakers = distinct_rows(
-        speaker_rows.select("run_id", "ord", "company_name", *EVENT_CONTEXT_COLUMNS)
-    )
-    return matches.join(speakers, ["run_id", "ord"])
+    return match_people(speaker_rows, directory, carry=("company_name", *EVENT_CONTEXT_COLUMNS))
 
 
 def _last_of(matched: DataFrame) -> DataFrame:
