@@ -217,18 +217,35 @@ def ambiguous_directory_names(directory: DataFrame) -> DataFrame:
 
 
 def match_rate_by_event(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """Share of each event's speaker rows that match a directory person."""
-    speakers = distinct_rows(speaker_rows.select("run_id", "ord", "event_name")).filter(
-        F.col("event_name").isNotNull()
+    """Share of each event's speaker rows that match a directory person.
+
+    Speakers and matches are counted per event separately (both partial
+    aggregations, so the hot event costs one row per partition) and the two
+    small per-event tables are joined; no row-level join is needed.
+    """
+    speakers = (
+        distinct_rows(speaker_rows.select("run_id", "ord", "event_name"))
+        .filter(F.col("event_name").isNotNull())
+        .groupBy("event_name")
+        .agg(F.count(F.lit(1)).alias("n_speakers"))
+    )
+    matched = (
+        match_people(speaker_rows, directory, carry=("event_name",))
+        .filter(F.col("event_name").isNotNull())
+        .groupBy("event_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_matched"),
+            F.count(F.when(F.col("n_candidates") > 1, 1)).alias("n_ambiguous"),
+        )
     )
-    matches = match_people(speaker_rows, directory).select("run_id", "ord", "n_candidates")
-    joined = speakers.join(matches, ["run_id", "ord"], "left")
-    agg = joined.groupBy("event_name").agg(
-        F.count(F.lit(1)).alias("n_speakers"),
-        F.count("n_candidates").alias("n_matched"),
-        F.count(F.when(F.col("n_candidates") > 1, 1)).alias("n_ambiguous"),
+    joined = speakers.join(matched, "event_name", "left").fillna(0, ["n_matched", "n_ambiguous"])
+    return joined.select(
+        "event_name",
+        "n_speakers",
+        "n_matched",
+        "n_ambiguous",
+        (F.col("n_matched") / F.col("n_speakers")).alias("match_rate"),
     )
-    return agg.withColumn("match_rate", F.col("n_matched") / F.col("n_speakers"))
 
 
 # Jobs over a folder of tables -------------------------------------------------
