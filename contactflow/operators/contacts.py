@@ -6,6 +6,8 @@ speaker with directory values and event context, ordered by ``ord``.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,6 +176,73 @@ def merge_contact_master(contacts: DataFrame, stage_runs: DataFrame) -> DataFram
     )
 
 
+MASTER_VALUES = ("first_name", "last_name", "title", "company_name", "event_name")
+
+
+def _master_rows(contacts: DataFrame, stage_runs: DataFrame) -> DataFrame:
+    """Contacts in master form: key, the order of application, and the values."""
+    runs = stage_runs.select("run_id", "started_at")
+    keyed = (
+        contacts.withColumn("email_key", email_key())
+        .filter(F.col("email_key") != "")
+        .join(runs, "run_id", "left")
+    )
+    order = F.struct("started_at", "run_id", "ord")
+    return keyed.select(
+        "email_key",
+        order.alias("first_order"),
+        F.col("run_id").alias("first_run_id"),
+        order.alias("last_order"),
+        F.col("run_id").alias("last_run_id"),
+        *MASTER_VALUES,
+    )
+
+
+def upsert_contact_master(
+    contacts: DataFrame, stage_runs: DataFrame, master_path: str
+) -> DataFrame:
+    """Merge cleaned contacts into the persistent master table at ``master_path``.
+
+    The master keeps, per email key, the order of its first and last applied
+    contact, so merging is one aggregation over the newest master version and
+    the new rows: the earliest first, the latest last. Applying a run again
+    yields the same rows. Each merge writes a new version folder
+    (``v=<version>``) and deletes nothing; readers take the newest version.
+    Returns the merged master.
+    """
+    spark = contacts.sparkSession
+    incoming = _master_rows(contacts, stage_runs)
+    current = read_contact_master(spark, master_path)
+    rows = incoming if current is None else incoming.unionByName(current)
+    merged = rows.groupBy("email_key").agg(
+        F.min_by(F.struct("first_order", "first_run_id"), "first_order").alias("_first"),
+        F.max_by(F.struct("last_order", "last_run_id", *MASTER_VALUES), "last_order").alias("_last"),
+    ).select("email_key", "_first.*", "_last.*")
+    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(f"{master_path.rstrip('/')}/v={version}")
+    return read_contact_master(spark, master_path)
+
+
+def read_contact_master(spark: SparkSession, master_path: str) -> DataFrame | None:
+    """The newest version of a master table, or ``None`` when none was written yet."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(master_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = sorted(
+        st.getPath().getName() for st in fs.listStatus(root) if st.getPath().getName().startswith("v=")
+    )
+    if not versions:
+        return None
+    return spark.read.parquet(f"{master_path.rstrip('/')}/{versions[-1]}")
+
+
+def master_view(master: DataFrame) -> DataFrame:
+    """The master table's public columns."""
+    return master.select("email_key", "first_run_id", "last_run_id", *MASTER_VALUES)
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 

@@ -56,3 +56,18 @@ def test_funnel_counts_chain(enriched):
         for a, b in zip(steps, steps[1:]):
             assert b.rows_in == a.rows_out and a.rows_out <= a.rows_in
         assert steps[-1].rows_out == clean.get(run, 0)
+
+
+def test_master_upserts_equal_one_merge(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "odd")
+    runs = tables.load(spark, root, "stage_runs")
+    clean = contacts.clean_contacts(tables.load(spark, root, "enriched_contacts"))
+    ids = sorted(r.run_id for r in clean.select("run_id").distinct().collect())
+    half = ids[: len(ids) // 2]
+    path = str(tmp_path / "master")
+    contacts.upsert_contact_master(clean.filter(F.col("run_id").isin(half)), runs, path)
+    contacts.upsert_contact_master(clean.filter(~F.col("run_id").isin(half)), runs, path)
+    # Re-applying runs changes nothing.
+    merged = contacts.upsert_contact_master(clean.filter(F.col("run_id").isin(half)), runs, path)
+    want = contacts.merge_contact_master(clean, runs)
+    assert sorted(map(tuple, contacts.master_view(merged).collect())) == sorted(map(tuple, want.collect()))
