@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark import StorageLevel
@@ -64,22 +63,6 @@ def checkpoint_base(spark: SparkSession) -> str:
     return base
 
 
-def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
-    """Use the configured checkpoint folder, or ``local_default`` when none is set.
-
-    Meant for single-machine sessions (tests, local runs); a cluster names its
-    shared folder in ``spark.checkpoint.dir`` and that setting always wins.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        os.makedirs(local_default, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", local_default)
-        base = local_default
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    return base
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a reliable checkpoint and return the checkpointed frame.
 
