@@ -63,3 +63,24 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark, data_dir):
 def test_copies_fold_with_a_hash_aggregate(spark, data_dir):
     plan = _formatted(speakers.read_stage_job(spark, os.path.join(data_dir, "sf0.01")))
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["extract_people", "to_speakers", "union_sources", "attach_event", "build_speakers", "crawl_speakers", "crawl_yield"],
+)
+def test_pages_are_parsed_at_most_once_per_plan(spark, data_dir, name):
+    from contactflow.operators import build, crawl, pages
+
+    jobs = {
+        "extract_people": pages.extract_people_job,
+        "to_speakers": pages.to_speakers_job,
+        "union_sources": build.union_sources_job,
+        "attach_event": build.attach_event_job,
+        "build_speakers": build.build_speakers_job,
+        "crawl_speakers": crawl.crawl_speakers_job,
+        "crawl_yield": crawl.crawl_yield_job,
+    }
+    df = jobs[name](spark, os.path.join(data_dir, "sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    assert _plan(df).count("MapInArrow") <= 1
