@@ -1,6 +1,6 @@
 """Main text of web pages by a tree-structured graphical model.
 
-Every element and every block of text is a node that is either content or not.
+Every element and every block of text is a node that holds main text or not.
 A node's own features speak for one label; parents and children prefer the
 label pairs seen in labelled pages. Messages passed up and then down the tree
 give each block's exact probability of being content.
@@ -115,40 +115,59 @@ class Tree(HTMLParser):
 
 
 class Model:
-    """Log-odds of features and log potentials of label pairs, counted in labelled pages."""
+    """Potentials of parents and children, learned from labelled pages.
 
-    def __init__(self, pages: list[str], smooth: float = 0.2):
-        seen = defaultdict(lambda: [smooth, smooth])
-        pairs = [[1.0, 0.2], [0.5, 1.0]]  # parent's label, child's label
-        total = [smooth, smooth]
+    Below a parent without main text there is none. Below one that holds main
+    text, the child's features decide, by a logistic regression over such
+    children only, so that a list inside a menu says nothing about lists. How a
+    block of text looks adds weak evidence that also travels up the tree.
+    """
+
+    NONE_BELOW = (log(1 - 1e-6), log(1e-6))
+    LOOKS = 0.3  # weight of a block's looks
+
+    def __init__(self, pages: list[str], rounds: int = 150, rate: float = 0.3, shrink: float = 0.002):
+        placed, looks = [], defaultdict(lambda: [1.0, 1.0])
         for page in pages:
             tree = Tree(page)
-            for n, features in enumerate(tree.features):
-                label = int(tree.marked[n])
-                total[label] += 1
+            labels = [bool(text) and marked for text, marked in zip(tree.text, tree.marked)]
+            for n in range(len(labels) - 1, 0, -1):
+                labels[tree.parent[n]] |= labels[n]
+            for n in range(1, len(labels)):
+                if tree.text[n]:
+                    looks[tree.features[n][-1]][labels[n]] += 1
+                if labels[tree.parent[n]]:
+                    placed.append((["any", *tree.features[n]], labels[n]))
+        self.odds = defaultdict(float)
+        for _ in range(rounds):
+            for features, label in placed:
+                miss = label - 1 / (1 + exp(-sum(self.odds[f] for f in features)))
                 for f in features:
-                    seen[f][label] += 1
-                if n:
-                    pairs[tree.marked[tree.parent[n]]][label] += 1
-        self.odds = {f: log(b / total[1]) - log(a / total[0]) for f, (a, b) in seen.items()}
-        self.pairs = [[log(x / sum(row)) for x in row] for row in pairs]
+                    self.odds[f] += rate * (miss - shrink * self.odds[f])
+        self.odds = dict(self.odds)
+        self.looks = {f: self.LOOKS * log(b / a) for f, (a, b) in looks.items()}
+
+    def factors(self, features: list[str]) -> list[list[float]]:
+        """The potential of a node for both labels of its parent and itself."""
+        odds = self.odds["any"] + sum(self.odds.get(f, 0.0) for f in features)
+        look = self.looks.get(features[-1], 0.0)
+        return [[self.NONE_BELOW[0], self.NONE_BELOW[1] + look], [-_add(0.0, odds), look - _add(0.0, -odds)]]
 
     def marginals(self, tree: Tree) -> list[float]:
-        """Each node's probability of being content."""
-        pairs, parent = self.pairs, tree.parent
-        own = [[0.0, sum(self.odds.get(f, 0.0) for f in features)] for features in tree.features]
+        """Each node's probability of holding main text."""
+        parent, factors = tree.parent, [self.factors(f) for f in tree.features]
+        below = [[0.0, 0.0] for _ in parent]
+        below[0][0] = log(1e-6)  # nearly every page holds main text
         up = [(0.0, 0.0)] * len(parent)
-        below = [list(x) for x in own]
         for n in range(len(parent) - 1, 0, -1):
-            up[n] = tuple(_add(pairs[y][0] + below[n][0], pairs[y][1] + below[n][1]) for y in (0, 1))
-            for y in (0, 1):
-                below[parent[n]][y] += up[n][y]
-        full = [list(x) for x in below]
+            up[n] = tuple(_add(factors[n][a][0] + below[n][0], factors[n][a][1] + below[n][1]) for a in (0, 1))
+            for a in (0, 1):
+                below[parent[n]][a] += up[n][a]
         for n in range(1, len(parent)):
-            rest = [full[parent[n]][y] - up[n][y] for y in (0, 1)]
-            for y in (0, 1):
-                full[n][y] += _add(rest[0] + pairs[0][y], rest[1] + pairs[1][y])
-        return [1 / (1 + exp(min(a - b, 700.0))) for a, b in full]
+            rest = [below[parent[n]][a] - up[n][a] for a in (0, 1)]
+            for b in (0, 1):
+                below[n][b] += _add(rest[0] + factors[n][0][b], rest[1] + factors[n][1][b])
+        return [1 / (1 + exp(min(a - b, 700.0))) for a, b in below]
 
     def main_text(self, page: str | None) -> str:
         tree = Tree(page)

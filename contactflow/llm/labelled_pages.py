@@ -34,4 +34,11 @@ PAGES = [
 <aside><p>More stories from the valley, each Sunday in your inbox.</p></aside><footer><p>Contact the editors by letter or phone.</p></footer></body>""",
     """<body><nav><ul><li><a href="/x">x</a></li><li><a href="/y">and</a></li></ul></nav><div class="ad">One line.
 Second line of it.</div><article data-main="1"><h1>Short</h1><p>Yes.</p><p>One two three four five six seven eight nine ten eleven twelve.</p></article><footer>&copy; host &middot; Some closing words.</footer></body>""",
+    """<body><ul class="menu"><li><a href="/1">Recipes</a></li></ul><article data-main="1"><h1>Bean soup</h1><h2>You need</h2>
+<ul><li>Two cups of beans</li><li>One onion</li><li>Salt</li></ul><h2>Steps</h2><ol><li>Soak the beans over night.</li><li>Cook them until soft, which takes an hour or more.</li></ol></article>
+<div class="sidebar"><ul><li><a href="/2">Lentil soup</a></li></ul></div><footer><p>Soups every day</p></footer></body>""",
+    """<body><div class="page"><div class="top"><a href="/">Town museum</a></div><div class="article" data-main="1"><h1>New hall</h1><div>The museum has a new hall for its ships.</div>
+<div>It opens in May, when the last of the old boats has been moved over the bridge.</div><div>Entry is free.</div></div><div class="ads">Sleep well in our hotel.</div></div></body>""",
+    """<body><div class="wrapper container"><main><div class="article-body story" data-main="1"><p>The bridge is closed until the end of the month while workers replace its cables.</p>
+<p>Cars take the tunnel.</p><ul><li>Buses run as usual</li><li>Bikes use the ferry</li></ul></div></main><nav><a href="/">Back</a></nav></div></body>""",
 ]

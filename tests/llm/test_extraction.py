@@ -18,8 +18,8 @@ def test_marginals_are_those_of_the_whole_model():
     tree = Tree("<article><h1>Head</h1><p>Some text</p></article><div class=ad>Buy</div><footer>End</footer>")
     n, weight, content = len(tree.parent), 0.0, [0.0] * len(tree.parent)
     for labels in itertools.product((0, 1), repeat=n):
-        score = sum(model.odds.get(f, 0.0) for i in range(n) if labels[i] for f in tree.features[i])
-        score = math.exp(score + sum(model.pairs[labels[tree.parent[i]]][labels[i]] for i in range(1, n)))
+        score = math.exp(sum(model.factors(tree.features[i])[labels[tree.parent[i]]][labels[i]] for i in range(1, n)))
+        score *= 1 if labels[0] else 1e-6
         weight += score
         content = [c + score * y for c, y in zip(content, labels)]
     assert all(math.isclose(a, b / weight, rel_tol=1e-6) for a, b in zip(model.marginals(tree), content))
