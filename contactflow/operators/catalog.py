@@ -56,16 +56,15 @@ DEFAULT_SHORTLIST_KEYWORDS = ("fundraising", "deal sourcing", "private markets",
 def strict_json(text: Column) -> Column:
     """Parse one JSON document strictly into a VARIANT, null when invalid.
 
-    The text is wrapped in ``[`` ``]`` and must parse to exactly one element,
-    which rejects trailing text after the document; the parser itself
-    rejects single quotes, trailing commas, NaN and duplicate keys.
+    The parser stops at the end of the first value, so the text is put into an
+    array before a closing mark: exactly the document and the mark must come
+    out. The parser itself rejects single quotes, trailing commas, NaN and
+    duplicate keys.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(
-        F.try_variant_get(wrapped, "$", "array<variant>").isNotNull()
-        & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1),
-        F.try_variant_get(wrapped, "$[0]", "variant"),
-    )
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of document"]')))
+    items = F.try_variant_get(wrapped, "$", "array<variant>")
+    whole = (F.size(items) == 2) & (F.try_variant_get(wrapped, "$[1]", "string") == "end of document")
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def _is_object(v: Column) -> Column:
@@ -515,18 +514,8 @@ def parse_event_dates_job(spark: SparkSession, root: str) -> DataFrame:
     return parse_event_dates(_events(spark, root))
 
 
-# The search the catalog job runs: allocator audiences, events from mid-2026
-# to the end of 2027, no webinars, a website to crawl.
-CATALOG_SEARCH = {
-    "audiences": ("allocators", "family office", "lps"),
-    "excluded": ("webinar",),
-    "month_window": ("2026-07", "2027-12"),
-    "require_website": True,
-}
-
-
 def filter_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    return filter_catalog(_events(spark, root), **CATALOG_SEARCH)
+    return filter_catalog(_events(spark, root))
 
 
 def shortlist_events_job(spark: SparkSession, root: str) -> DataFrame:

@@ -22,11 +22,13 @@ from contactflow.functions.html import page_facts as dom_facts
 _PERSON = "struct<name:string,title:string,company:string,linkedin:string>"
 FACTS_SCHEMA = (
     "fetch_id bigint, url string, content string, dom_text string, links array<string>, "
-    f"cards array<{_PERSON}>, "
+    "cards array<struct<name:string,title:string,company:string,linkedin:string,pos:int>>, "
     "sessions array<struct<name:string,talk:string,linkedin:string>>, "
     f"jsonld array<{_PERSON}>, "
     "table_rows array<struct<name:string,title:string,company:string>>, "
     "profiles array<struct<name:string,lines:array<string>,linkedin:string>>, "
+    "marked array<struct<name:string,lines:array<string>>>, "
+    "inline array<struct<name:string,title:string,company:string>>, "
     "errors array<string>"
 )
 
@@ -36,7 +38,7 @@ _ARROW_PERSON = pa.struct(
 _ARROW_FIELDS = [
     ("dom_text", pa.string()),
     ("links", pa.list_(pa.string())),
-    ("cards", pa.list_(_ARROW_PERSON)),
+    ("cards", pa.list_(pa.struct([*_ARROW_PERSON, ("pos", pa.int32())]))),
     ("sessions", pa.list_(pa.struct([("name", pa.string()), ("talk", pa.string()), ("linkedin", pa.string())]))),
     ("jsonld", pa.list_(_ARROW_PERSON)),
     (
@@ -49,16 +51,17 @@ _ARROW_FIELDS = [
             pa.struct([("name", pa.string()), ("lines", pa.list_(pa.string())), ("linkedin", pa.string())])
         ),
     ),
+    ("marked", pa.list_(pa.struct([("name", pa.string()), ("lines", pa.list_(pa.string()))]))),
+    ("inline", pa.list_(pa.struct([("name", pa.string()), ("title", pa.string()), ("company", pa.string())]))),
     ("errors", pa.list_(pa.string())),
 ]
 
 
 def _facts_batches(batches):
     for batch in batches:
-        data = batch.column("html").to_pylist()
         out = {name: [] for name, _ in _ARROW_FIELDS}
-        for html in data:
-            facts = dom_facts(html)
+        for html, content in zip(batch.column("html"), batch.column("content")):
+            facts = dom_facts(html.as_py(), content.as_py())
             for name, _ in _ARROW_FIELDS:
                 out[name].append(facts[name])
         arrays = [batch.column("fetch_id"), batch.column("url"), batch.column("content")]
@@ -85,18 +88,8 @@ def usable_pages(pages: DataFrame) -> DataFrame:
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """A page table scan spread over at least as many partitions as there are cores.
-
-    Meant for a table as read from storage, where counting partitions only
-    plans the file splits. A small page table may sit in one file with one
-    row group and scan as a single partition, which would parse every page in
-    one task; only then are the pages redistributed by ``fetch_id``. A large
-    table keeps its scan partitions and pays no shuffle.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores * 2, "fetch_id")
+    """Pages dealt out by ``fetch_id``, so that files of any layout are parsed by all cores."""
+    return pages.repartition("fetch_id")
 
 
 def load_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -131,25 +124,16 @@ def page_facts(pages: DataFrame) -> DataFrame:
 def _keep_valid(df: DataFrame, src: str, dst: str) -> DataFrame:
     """Keep elements whose ``name`` passes the name rules, first per lowercased name.
 
-    One ``aggregate`` pass carries the names seen so far; its lambdas refer to
-    nothing but the accumulator and the element, so the optimizer cannot
-    inline a whole array expression into a per-element lambda.
+    Sorting (key, position) pairs brings equal names together, so a page with
+    many people costs little more for each of them.
     """
-    elem = df.schema[src].dataType.elementType.simpleString()
-    start = F.struct(
-        F.array().cast("array<string>").alias("seen"), F.array().cast(f"array<{elem}>").alias("out")
+    keyed = F.transform(
+        src, lambda x, i: F.struct(F.when(T.valid_name(x["name"]), F.lower(T.strip(x["name"]))).alias("key"), i.alias("at"))
     )
-
-    def step(acc: Column, x: Column) -> Column:
-        key = F.lower(T.strip(x["name"]))
-        fresh = T.valid_name(x["name"]) & ~F.array_contains(acc["seen"], key)
-        grown = F.struct(
-            F.concat(acc["seen"], F.array(key)).alias("seen"),
-            F.concat(acc["out"], F.array(x)).alias("out"),
-        )
-        return F.when(fresh, grown).otherwise(acc)
-
-    return df.withColumn(dst, F.aggregate(F.col(src), start, step, lambda acc: acc["out"]))
+    staged = df.withColumn("_sorted", F.sort_array(F.filter(keyed, lambda k: k["key"].isNotNull())))
+    fresh = F.filter("_sorted", lambda k, j: ~k["key"].eqNullSafe(F.get("_sorted", j - 1)["key"]))
+    staged = staged.withColumn("_first", F.sort_array(F.transform(fresh, lambda k: k["at"])))
+    return staged.withColumn(dst, F.transform("_first", lambda i: F.get(src, i))).drop("_sorted", "_first")
 
 
 def _split(name: Column, collapse: bool) -> tuple[Column, Column]:
@@ -211,83 +195,33 @@ def add_profiles(df: DataFrame) -> DataFrame:
     return _with_roles(staged, "_pk", "t_profiles", linkedin=True).drop("_pk")
 
 
-# Page-text patterns. A name is two or more capitalised words (Latin-1
-# letters). Bold names may contain "-" and "'"; the detail block is up to
-# four runs of 5 to 150 characters free of "#", "*", "[" and "<".
-_NAME_MD = r"[A-ZÀ-Ü][a-zà-ü\-']+(?:\s+[A-ZÀ-Ü][a-zà-ü\-']+)+"
-_DETAIL = r"((?:[^\n#*\[<]{5,150}\n?){0,4})"
-BOLD_PATTERN = rf"(?U)\*\*({_NAME_MD})\*\*[^\n]*\n{_DETAIL}"
-HEADING_PATTERN = rf"(?dmU)^#{{1,4}}\s+({_NAME_MD})\s*\n{_DETAIL}"
-INLINE_PATTERN = (
-    r"(?U)([A-ZÀ-Ü][a-zà-ü]+(?:\s+[A-ZÀ-Ü][a-zà-ü]+)+)"
-    r"\s*[,|]\s*([A-Za-z][^,|\n]{3,80})(?:\s*[,|]\s*([A-Za-z][^,|\n]{2,80}))?"
-)
-
+def add_markdown(df: DataFrame) -> DataFrame:
+    return _with_roles(_keep_valid(df, "marked", "_mk"), "_mk", "t_markdown", linkedin=False).drop("_mk")
 
-def _add_matches(df: DataFrame, text: str, pattern: str, groups: int, dst: str) -> DataFrame:
-    """All matches of ``pattern`` as an array of ``struct<g1..gN>``."""
-    names = [f"{dst}_{g}" for g in range(1, groups + 1)]
-    staged = df.withColumns(
-        {n: F.regexp_extract_all(F.col(text), F.lit(pattern), g) for g, n in enumerate(names, start=1)}
-    )
-    zipped = F.transform(
-        F.arrays_zip(*names),
-        lambda z: F.struct(*[z[n].alias(f"g{k + 1}") for k, n in enumerate(names)]),
-    )
-    return staged.withColumn(dst, zipped).drop(*names)
 
-
-def add_markdown(df: DataFrame, text: str = "text") -> DataFrame:
-    staged = _add_matches(df, text, BOLD_PATTERN, 2, "_mb")
-    staged = _add_matches(staged, text, HEADING_PATTERN, 2, "_mh")
-    staged = staged.withColumn(
-        "_mn",
-        F.transform(
-            F.concat("_mb", "_mh"),
-            lambda m: F.struct(
-                T.strip(m["g1"]).alias("name"),
-                F.filter(
-                    F.transform(F.split(m["g2"], "\n"), lambda l: T.strip(l)), lambda l: l != ""
-                ).alias("lines"),
-            ),
-        ),
-    ).drop("_mb", "_mh")
-    staged = _keep_valid(staged, "_mn", "_mk")
-    return _with_roles(staged, "_mk", "t_markdown", linkedin=False).drop("_mn", "_mk")
-
-
-def add_inline(df: DataFrame, text: str = "text") -> DataFrame:
-    """Inline people, computed only for pages without markdown people."""
-    empty_text = F.when(F.size("t_markdown") == 0, F.col(text)).otherwise(F.lit(""))
-    staged = df.withColumn("_itext", empty_text)
-    staged = _add_matches(staged, "_itext", INLINE_PATTERN, 3, "_im").drop("_itext")
-    staged = staged.withColumn(
-        "_in",
-        F.filter(
-            F.transform(
-                "_im",
-                lambda m: F.struct(
-                    T.strip(m["g1"]).alias("name"),
-                    T.strip(m["g2"]).alias("title"),
-                    T.strip(m["g3"]).alias("company"),
-                ),
-            ),
-            lambda m: T.holds_title_keyword(m["title"]),
-        ),
-    ).drop("_im")
+def add_inline(df: DataFrame) -> DataFrame:
+    """Inline people, only for pages without markdown people."""
+    titled = F.filter("inline", lambda m: T.holds_title_keyword(m["title"]))
+    staged = df.withColumn("_in", F.when(F.size("t_markdown") == 0, titled).otherwise(F.slice("inline", 1, 0)))
     staged = _keep_valid(staged, "_in", "_ik")
     return staged.withColumn(
         "t_inline", F.transform("_ik", lambda p: _person(p["name"], p["title"], p["company"], F.lit("")))
     ).drop("_in", "_ik")
 
 
-def _explode_people(facts: DataFrame, people: str, fields: list[str]) -> DataFrame:
-    rows = facts.select("fetch_id", F.posexplode(people).alias("pos", "p"))
+def _explode_people(facts: DataFrame, people: str, fields: list[str], *extra: str) -> DataFrame:
+    rows = facts.select("fetch_id", *extra, F.posexplode(people).alias("pos", "p"))
     return rows.select(
-        "fetch_id", F.col("pos").cast("bigint").alias("pos"), *[F.col(f"p.{f}").alias(f) for f in fields]
+        "fetch_id", F.col("pos").cast("bigint").alias("pos"), *[F.col(f"p.{f}").alias(f) for f in fields], *extra
     )
 
 
+def _at_card(people: DataFrame) -> DataFrame:
+    """Card people numbered by their card; cards without a name leave gaps."""
+    at = F.get("cards", F.col("pos").cast("int"))["pos"].cast("bigint")
+    return people.withColumn("pos", F.coalesce(at, F.col("pos"))).drop("cards")
+
+
 # Extractors ----------------------------------------------------------------------
 
 PERSON_FIELDS = ["first_name", "last_name", "title", "company", "linkedin"]
@@ -303,7 +237,7 @@ def speaker_cards(facts: DataFrame) -> DataFrame:
             "cards", lambda c: _person(c["name"], c["title"], c["company"], c["linkedin"], collapse=False)
         ),
     )
-    return _explode_people(staged, "_c", PERSON_FIELDS)
+    return _at_card(_explode_people(staged, "_c", PERSON_FIELDS, "cards"))
 
 
 def _agenda(sessions: Column) -> Column:
@@ -349,7 +283,7 @@ def page_speakers(facts: DataFrame) -> DataFrame:
         ),
     )
     staged = facts.withColumn("_s", F.when(F.size("cards") > 0, cards).otherwise(agenda))
-    return _explode_people(staged, "_s", [*PERSON_FIELDS, "talk_title"])
+    return _at_card(_explode_people(staged, "_s", [*PERSON_FIELDS, "talk_title"], "cards"))
 
 
 def jsonld_people(facts: DataFrame) -> DataFrame:
@@ -383,7 +317,7 @@ def with_tier(facts: DataFrame) -> DataFrame:
     The text tier is the markdown people, or the inline people when there
     are none.
     """
-    staged = facts.select("fetch_id", "url", "text", "errors", "jsonld", "table_rows", "profiles")
+    staged = facts.select("fetch_id", "url", "text", "errors", "jsonld", "table_rows", "profiles", "marked", "inline")
     staged = add_inline(add_markdown(add_profiles(add_tables(add_jsonld(staged)))))
     text_tier = F.when(F.size("t_markdown") > 0, F.col("t_markdown")).otherwise(F.col("t_inline"))
     tiers = [F.col("t_jsonld"), F.col("t_tables"), F.col("t_profiles"), text_tier]

@@ -83,6 +83,8 @@ def clean_new_runs(
         rows = batch.join(enriched_runs, "run_id", "left_semi").withColumn(
             "batch_id", F.lit(batch_id)
         )
+        if rows.isEmpty():
+            return
         _overwrite_partitions(rows, staging_path, ["run_id", "batch_id"])
         spark = batch.sparkSession
         touched = rows.select("run_id").distinct()
@@ -160,34 +162,42 @@ def first_seen_contacts(spark: SparkSession, root: str, work: str | None = None)
     return firsts.join(counts, "email_key").select("email_key", F.col("n_rows").cast("bigint"))
 
 
-def first_seen_within(stream: DataFrame, horizon: str) -> DataFrame:
-    """Each email key once per horizon of export time; rows later than the horizon drop.
+def _first_of_each(rows: DataFrame) -> DataFrame:
+    """Of each key and window, the row that arrived first."""
+    first = F.min(F.struct("received_at", "exported_at", "history_id", "campaign")).alias("r")
+    return rows.groupBy("email_key", "horizon_start").agg(first).select("email_key", "horizon_start", "r.*")
 
-    The watermark trails the newest export time by ``horizon``; a row whose
-    export time is behind it is dropped as too late, and state for a key is
-    kept only until the watermark passes its first row plus the horizon.
+
+def first_seen_within(stream: DataFrame, out_path: str, checkpoint: str, days: int = 7) -> None:
+    """Reduce each arriving batch to one row per email key and horizon.
+
+    Horizons are fixed windows of ``days`` days of export time, and a row that
+    was received more than that long after its export is too late. Both are
+    properties of the row, so the result does not depend on how files fall into
+    batches, and no state is kept: readers reduce the batches once more.
     """
-    keyed = email_keys(stream).withColumn("exported_at", F.col("exported_at").cast("timestamp"))
-    return (
-        keyed.withWatermark("exported_at", horizon)
-        .dropDuplicatesWithinWatermark(["email_key"])
-        .select("email_key", "history_id", "campaign", "exported_at", "received_at")
-    )
+    length = days * 86400
+    exported = F.unix_timestamp(F.col("exported_at").cast("timestamp"))
+    keyed = email_keys(stream).withColumn("horizon_start", F.timestamp_seconds(exported - F.pmod(exported, F.lit(length))))
+    timely = keyed.filter(F.unix_timestamp(F.col("received_at").cast("timestamp")) - exported <= length)
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_partitions(_first_of_each(batch).withColumn("batch_id", F.lit(batch_id)), out_path, ["batch_id"])
 
-def first_seen_within_horizon(
-    spark: SparkSession, root: str, horizon: str = "7 days", work: str | None = None
-) -> DataFrame:
-    """Stream the export history through the horizon dedupe; return the emitted rows."""
+    _run(timely.writeStream.foreachBatch(per_batch), checkpoint)
+
+
+def first_seen_within_horizon(spark: SparkSession, root: str, days: int = 7, work: str | None = None) -> DataFrame:
+    """Stream the export history through the horizon dedupe; one row per email key and horizon."""
     work = work or tables.scratch_dir(spark, "first_seen_within_horizon")
     path = tables.table_path(root, "export_history")
-    schema = spark.read.parquet(path).schema
+    history = spark.read.parquet(path)
     out = f"{work}/out"
-    query = first_seen_within(read_stream(spark, path, schema), horizon).writeStream.format("parquet").option(
-        "path", out
+    first_seen_within(read_stream(spark, path, history.schema), out, f"{work}/checkpoint", days)
+    empty = email_keys(history.limit(0)).withColumn("horizon_start", F.current_timestamp())
+    return _first_of_each(_read_or_empty(spark, out, empty)).select(
+        "email_key", "history_id", "campaign", "exported_at", "received_at", "horizon_start"
     )
-    _run(query.outputMode("append"), f"{work}/checkpoint")
-    return spark.read.parquet(out)
 
 
 # People of pages as they arrive ----------------------------------------------

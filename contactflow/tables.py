@@ -49,12 +49,15 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def checkpoint_base(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` wins; then a folder the context already uses;
-    when neither is set (a single-machine session), a folder under the SQL
-    warehouse directory is used.
+    ``spark.checkpoint.dir`` wins; then a folder the context already uses.
+    When neither is set, a ``local`` session uses a folder under the SQL
+    warehouse directory; on a cluster the executors would not share it, so that
+    is an error.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not base and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = f"{warehouse.rstrip('/')}/_checkpoints"

@@ -87,3 +87,9 @@ def test_strict_json(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.ok for r in df.select(strict_json(F.col("t")).isNotNull().alias("ok")).collect()]
     assert got == [True, False, False, False, True, False, False]
+
+
+def test_text_after_a_document_is_not_json(spark):
+    texts = ['{"a":1}', '[1,2]', '{"a":1}] junk', '[{"name":"A"}]]', '{"a":1},2', '{"a":1},2] junk', "", "{'a':1}"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(C.strict_json(F.col("t")).isNotNull()).collect()] == [True, True] + [False] * 6

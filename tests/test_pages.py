@@ -85,7 +85,7 @@ def test_speaker_cards(facts):
     got = _rows(P.speaker_cards(facts), "fetch_id", "pos", "first_name", "last_name", "title", "company", "linkedin")
     assert got == [
         (1, 0, "Ada", "Quill", "Chief Investment Officer", "Birch & Vale", "https://www.linkedin.com/in/ada-q"),
-        (1, 1, "Bram", "Olsen", "Partner", "", ""),
+        (1, 2, "Bram", "Olsen", "Partner", "", ""),
     ]
 
 
@@ -188,3 +188,21 @@ def test_to_speakers_categories(profile_facts):
     cats = {r.fetch_id: r.category for r in rows}
     assert cats == {21: "sponsor", 23: "speaker"}
     assert {r.source_url for r in rows if r.fetch_id == 21} == {"https://e.example/sponsors"}
+
+
+def test_long_name_lists_and_odd_markup(spark):
+    # Made-up pages: 20,000 names in a row, stray "<", scripts in comments and without quotes.
+    names = "\n".join(["Ada Quill"] * 20000)
+    person = '{"@type": "Person", "name": "%s"}'
+    scripts = f"<!-- <script type='application/ld+json'>{person % 'Not Here'}</script> --><script type=application/ld+json>{person % 'Jo Vale'}</script>"
+    rows = [
+        (1, "<p>x</p>", "# Our Speakers\n" + names),
+        (2, "<p>x</p>", names + "\n\nThen: Ivo Lund, Partner, Oak Fund"),
+        (3, "<p>AUM < 5bn fund</p><template>T</template>", None),
+        (4, scripts, None),
+    ]
+    facts = P.page_facts(_pages(spark, rows)).cache()
+    assert P.page_errors(facts).count() == 0
+    assert [(r.fetch_id, r.last_name, r.company) for r in P.inline_people(facts).collect()] == [(2, "Lund", "Oak Fund")]
+    assert {r.fetch_id: r.text for r in P.page_text(facts).collect()}[3] == "AUM < 5bn fund\nT"
+    assert [r.last_name for r in P.jsonld_people(facts).collect()] == ["Vale"]

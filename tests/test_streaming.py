@@ -53,31 +53,33 @@ def test_first_seen_emits_each_key_once(spark, data_dir):
     assert {r.email_key for r in firsts.collect()} == {r.email_key for r in want.collect()}
 
 
-def test_horizon_dedupe_drops_repeats_and_late_rows(spark):
-    # Made-up export rows arriving in three files, one micro-batch each.
-    def day(d, h=0):
-        return f"2026-03-{d:02d} {h:02d}:00:00"
-
-    arrivals = [
-        [(1, "a@x.example", "c1", day(10)), (2, "B@x.example ", "c1", day(10))],
-        [(3, "a@x.example", "c2", day(10, 1)), (4, "c@x.example", "c2", day(5)), (5, " A@X.example", "c2", day(20))],
-        [(6, "a@x.example", "c3", day(20, 1))],
-    ]
+def test_horizon_dedupe_does_not_depend_on_batches(spark):
+    # Made-up export rows: (id, email, day exported, day received) in March 2026.
+    rows = [(1, "a@x.example", 10, 10), (2, "B@x.example ", 10, 10), (3, "a@x.example", 11, 11), (4, "c@x.example", 5, 20)]
+    rows += [(5, " A@X.example", 20, 20), (6, "a@x.example", 21, 21), (7, None, 9, 9), (8, "a@x.example", 10, 9)]
     schema = "history_id bigint, email string, campaign string, exported_at timestamp, received_at timestamp"
-    folder = tempfile.mkdtemp(prefix="horizon-in-")
-    work = tempfile.mkdtemp(prefix="horizon-")
-    for rows in arrivals:
-        df = spark.createDataFrame([(i, e, c, t, t) for i, e, c, t in rows], "history_id bigint, email string, campaign string, exported_at string, received_at string")
-        df.select(
-            "history_id", "email", "campaign",
-            F.col("exported_at").cast("timestamp").alias("exported_at"),
-            F.col("received_at").cast("timestamp").alias("received_at"),
-        ).write.mode("append").parquet(folder)
-        stream = S.read_stream(spark, folder, schema)
-        query = S.first_seen_within(stream, "1 day").writeStream.format("parquet").option("path", f"{work}/out")
-        S._run(query.outputMode("append"), f"{work}/ckpt")
-    got = sorted((r.email_key, r.history_id) for r in spark.read.parquet(f"{work}/out").collect())
-    assert got == [("a@x.example", 1), ("a@x.example", 6), ("b@x.example", 2)]
+    results = []
+    for pieces in (1, 8):
+        folder, work = tempfile.mkdtemp(prefix="horizon-in-"), tempfile.mkdtemp(prefix="horizon-")
+        for n in range(pieces):
+            df = spark.createDataFrame([(i, e, "c", a, b) for i, e, a, b in rows[n::pieces]], "history_id bigint, email string, campaign string, a int, b int")
+            days = [F.make_timestamp(F.lit(2026), F.lit(3), c, F.lit(0), F.lit(0), F.lit(0)).alias(name) for c, name in ((F.col("a"), "exported_at"), (F.col("b"), "received_at"))]
+            df.select("history_id", "email", "campaign", *days).coalesce(1).write.mode("append").parquet(folder)
+            if pieces == 1 or n in (2, 7):  # stopped and restarted in between
+                S.first_seen_within(S.read_stream(spark, folder, schema), f"{work}/out", f"{work}/ckpt")
+        found = S._first_of_each(spark.read.parquet(f"{work}/out")).collect()
+        results.append(sorted((r.email_key, r.history_id) for r in found))
+    assert results[0] == results[1] == [("a@x.example", 5), ("a@x.example", 8), ("b@x.example", 2)]
+
+
+def test_batches_without_enriched_runs_pass(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    enriched = tables.load(spark, root, "enriched_contacts")
+    folder, work = tempfile.mkdtemp(prefix="runs-in-"), tempfile.mkdtemp(prefix="runs-")
+    enriched.limit(5).write.mode("append").parquet(folder)
+    runs = spark.createDataFrame([(-1, "enriched")], "run_id bigint, stage string")
+    S.clean_new_runs(S.read_stream(spark, folder, enriched.schema), runs, f"{work}/clean", f"{work}/staging", f"{work}/ckpt")
+    assert not os.path.exists(f"{work}/clean")
 
 
 def test_streamed_page_people_equal_batch_extraction(spark, data_dir):

@@ -19,6 +19,8 @@ def _eval(spark, expr, values, schema="v string"):
 def test_valid_names(spark):
     names = ["Élan O'Marr", "Łucja Quill", "Ada QUILL", "ada Quill", "Ada", "Read More", "Ada Quill 2nd", "Ada Quill"]
     assert _eval(spark, T.valid_name, names) == [True, False, False, False, False, False, False, True]
+    more = ["Dr. Ada Quill", "Ada Quill CFA", "Latest News", "Read More Here", "Ada B C D E F", "Ada B C D E F G"]
+    assert _eval(spark, T.valid_name, more) == [True, True, True, True, True, False]
 
 
 def test_guess_websites(spark):
@@ -57,6 +59,13 @@ def test_no_keywords_excludes_nothing(spark):
         (["Factory Works"], ("Factory Works", "")),
         (["Pine Fund", "Partner"], ("Partner", "Pine Fund")),
         (["**Head** of (Deals)", "x"], ("Head of Deals", "")),
+        (["CEO | Acme | London"], ("CEO", "Acme | London")),
+        (["Partner, Acme, LLC"], ("Partner", "Acme, LLC")),
+        (["Acme, Inc", "Director"], ("Director", "Acme, Inc")),
+        (["Acme", "Engineer at Birch"], ("Engineer", "Birch")),
+        (["Engineer at Acme, Inc"], ("", "Engineer at Acme, Inc")),
+        (["VP", "Acme"], ("", "Acme")),
+        (["a", "b", "c", "d", "e", "Director"], ("", "")),
     ],
 )
 def test_parse_roles(spark, lines, expected):
