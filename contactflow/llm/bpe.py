@@ -30,8 +30,8 @@ from tokenizers import Tokenizer
 from contactflow.tables import load
 
 # Bounds of the tables that each worker fills while it runs; they are emptied when full.
-MAX_TRANSITIONS = 2_000_000
-MAX_WORDS = 400_000
+MAX_TRANSITIONS = 500_000
+MAX_WORDS = 150_000
 NEVER = 1 << 60
 
 
@@ -53,7 +53,8 @@ class Automaton:
             for symbol in self.symbols(token.removesuffix(word_end) if word_end else token, bool(word_end) and token.endswith(word_end)):
                 node = node.setdefault(symbol, {})
             node[None] = i
-        self.table: dict[tuple[int, int], bool] = {}
+        self.table: dict[int, bool] = {}  # by state * width + token
+        self.width = max(self.labels, default=0) + 1
 
     def symbols(self, word: str, ended: bool = True) -> list[str]:
         out = list(word)
@@ -84,7 +85,7 @@ class Automaton:
 
     def encode(self, word: str) -> list[int]:
         """The tokens of one pre-split word."""
-        symbols, table = self.symbols(word), self.table
+        symbols, table, width = self.symbols(word), self.table, self.width
         if len(table) > MAX_TRANSITIONS:
             table.clear()
         n = len(symbols)
@@ -103,9 +104,9 @@ class Automaton:
                 if token is None:
                     continue
                 if i:
-                    arc = table.get((at, token))
+                    arc = table.get(at * width + token)
                     if arc is None:
-                        arc = table[at, token] = self._arc(at, token)
+                        arc = table[at * width + token] = self._arc(at, token)
                     if not arc:
                         continue
                 state[j + 1], origin[j + 1] = token, i

@@ -27,7 +27,7 @@ from contactflow.llm.storage import stored
 from contactflow.tables import load, scratch_dir
 
 SHARD_IDS = 1 << 20  # a shard ends with the document that reaches this many ids
-MAX_WORDS = 300_000  # pieces of text that a worker remembers
+MAX_WORDS = 150_000  # pieces of text that a worker remembers
 BUCKETS = 1 << 18
 
 # White space as the tokenizer's pattern sees it (Unicode White_Space).
