@@ -104,6 +104,7 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
         self.library = Tokenizer.from_str(definition)
         self.library.no_truncation()
         self.library.no_padding()
