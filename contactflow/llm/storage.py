@@ -15,5 +15,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     times is computed once.
     """
     path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
