@@ -144,7 +144,8 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
                 columns += [names.of(at, half).view("i8"), names.of(at + half, size - half).view("i8")]
                 yield pa.record_batch([pa.array(c) for c in columns], names=["row", "at", "single", "rank", "next_rank"])
 
-    found = stored(docs.mapInArrow(grouped, "row long, low int, high int, shared long, cover long"), "string-groups")
+    # naming the groups again costs less than keeping those that occur once
+    found = docs.mapInArrow(grouped, "row long, low int, high int, shared long, cover long")
     often = found.groupBy("shared").agg(F.count("*").alias("n"), (F.min("cover") != F.max("cover")).alias("varied"))
     found = stored(found.join(often.where("n > 1").drop("n"), "shared"), "string-groups")
     # of equal groups one is ranked further; the three values come from the same row
