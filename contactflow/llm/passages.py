@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh32_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
 
 from contactflow.llm.components import components
 from contactflow.llm.storage import stored
@@ -40,22 +40,35 @@ def paragraphs(text: str | None) -> list[str]:
     return [p for p in PARAGRAPH.findall(text or "") if p]
 
 
-def shingles(words: list[bytes]) -> np.ndarray:
-    """Distinct 32-bit hashes of a paragraph's word shingles, ascending."""
-    return np.unique(np.fromiter((xxh32_intdigest(b" ".join(words[i : i + SHINGLE])) for i in range(len(words) - SHINGLE + 1)), "<u4"))
-
-
-def band_keys(hashes: np.ndarray, bands: int, rows: int = 2) -> np.ndarray:
-    """A paragraph's band keys: mixed pairs of the smallest values of seeded permutations."""
-    seeds = np.arange(1, bands * rows + 1, dtype="u8")[:, None]
-    mixed = (hashes.astype("u8") + seeds * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed ^= mixed >> np.uint64(29)
-    low = (mixed * np.uint64(0x94D049BB133111EB)).min(axis=1).reshape(bands, rows)
-    key = np.arange(bands, dtype="u8") + np.uint64(1)
-    for column in low.T:
-        key = (key ^ column) * np.uint64(0x9E3779B97F4A7C15)
-        key ^= key >> np.uint64(31)
-    return key.view("i8")
+def shingles(words: list[np.ndarray]) -> pa.Array:
+    """Distinct 32-bit hashes of each paragraph's word shingles, ascending, from the hashes of its words."""
+    if not words:
+        return pa.array([], pa.binary())
+    sizes, flat = np.array([len(w) for w in words]), np.concatenate(words)
+    mixed, whole = flat.copy(), np.ones(len(flat), bool)
+    for k in range(1, SHINGLE):
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + np.roll(flat, -k)
+        whole[np.cumsum(sizes) - k] = False  # a shingle must not reach into the next paragraph
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    owner = np.repeat(np.arange(len(sizes), dtype="u8"), sizes)
+    found = np.unique((owner[whole] << np.uint64(32)) | (mixed[whole] >> np.uint64(32)))
+    ends = np.cumsum(np.bincount((found >> np.uint64(32)).astype("i8"), minlength=len(sizes))) * 4
+    offsets = np.concatenate([[0], ends]).astype("i4")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(found.astype("<u4"))])
+
+
+def band_keys(sets: list[bytes], bands: int, rows: int = 2) -> np.ndarray:
+    """The band keys of every paragraph in turn: mixed groups of the smallest values of seeded permutations."""
+    hashes = np.frombuffer(b"".join(sets), "<u4").astype("u8")
+    starts = np.cumsum([0] + [len(s) // 4 for s in sets[:-1]])
+    keys = np.repeat(np.arange(1, bands + 1, dtype="u8")[None], len(sets), axis=0)
+    for n in range(bands * rows):
+        mixed = (hashes + np.uint64((n + 1) * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(29)
+        low = np.minimum.reduceat(mixed * np.uint64(0x94D049BB133111EB), starts)
+        key = (keys[:, n // rows] ^ low) * np.uint64(0x9E3779B97F4A7C15)
+        keys[:, n // rows] = key ^ (key >> np.uint64(31))
+    return keys.ravel().view("i8")
 
 
 def _occurrences(docs: DataFrame, with_shingles: bool) -> DataFrame:
@@ -74,9 +87,9 @@ def _occurrences(docs: DataFrame, with_shingles: bool) -> DataFrame:
                             at.append(n)
                             units.append(xxh64_intdigest(b" ".join(words)))
                             if with_shingles:
-                                sets.append(shingles(words).tobytes())
+                                sets.append(np.fromiter(map(xxh64_intdigest, words), "u8", len(words)))
                 columns = [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(np.array(units, "u8").view("i8"))]
-                yield pa.record_batch(columns + [pa.array(sets, pa.binary())] * with_shingles, names=names)
+                yield pa.record_batch(columns + [shingles(sets)] * with_shingles, names=names)
 
     names = ["doc_id", "at", "unit"] + ["shingles"] * with_shingles
     schema = "doc_id long, at int, unit long" + ", shingles binary" * with_shingles
@@ -96,7 +109,7 @@ def similar_units(units: DataFrame) -> DataFrame:
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                found = np.concatenate([band_keys(np.frombuffer(s.as_py(), "<u4"), bands) for s in batch.column(1)])
+                found = band_keys(batch.column(1).to_pylist(), bands)
                 yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), bands)), pa.array(found)], names=["unit", "band"])
 
     def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
