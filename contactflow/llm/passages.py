@@ -76,8 +76,8 @@ def _occurrences(docs: DataFrame, with_shingles: bool) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 512):
-                batch = whole.slice(start, 512)
+            for start in range(0, whole.num_rows, 128):
+                batch = whole.slice(start, 128)
                 ids, at, units, sets = [], [], [], []
                 for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                     for n, paragraph in enumerate(paragraphs(text.as_py())):
