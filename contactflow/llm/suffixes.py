@@ -154,10 +154,10 @@ def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     whole = found.where("varied").join(covers.where("n > 1").select("cover"), "cover", "left_semi")
     spans = covers.groupBy("row").agg(F.collect_list(F.struct("low", "high", (F.col("n") == 1).alias("single"))).alias("spans"))
     ranks = docs.join(spans, "row").select("row", "text", "spans")
-    ranks = stored(ranks.mapInArrow(ranked, "row long, at int, single boolean, rank long, next_rank long"), "ranks")
-    pair = ["rank", "next_rank"]
-    twice = ranks.groupBy(pair).agg(F.count("*").alias("n"), F.max("single").alias("open")).where("n > 1 and open")
-    parts = ranks.where("single").join(twice.select(pair), pair, "left_semi").select("row", F.col("at").alias("low"), F.col("at").alias("high"))
+    ranks = ranks.mapInArrow(ranked, "row long, at int, single boolean, rank long, next_rank long")
+    ranks = stored(ranks.select("row", "at", "single", F.xxhash64("rank", "next_rank").alias("rank")), "ranks")
+    twice = ranks.groupBy("rank").agg(F.count("*").alias("n"), F.max("single").alias("open")).where("n > 1 and open")
+    parts = ranks.where("single").join(twice.select("rank"), "rank", "left_semi").select("row", F.col("at").alias("low"), F.col("at").alias("high"))
     return found.where("not varied").select("row", "low", "high").unionByName(whole.select("row", "low", "high")).unionByName(parts)
 
 
