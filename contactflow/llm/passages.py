@@ -25,6 +25,7 @@ from contactflow.tables import load
 
 SHINGLE = 5  # words
 SIMILAR = 0.8  # Jaccard similarity of two paragraphs' shingles
+BLOCK = 128  # paragraphs on each side of a block of comparisons
 LEAST_PARAGRAPH = 10  # words; shorter ones are only removed between repeated ones
 LEAST_PASSAGE = 20  # words of neighbouring repeated paragraphs that make a passage
 PARAGRAPH = re.compile(r"[^\n]*?(?:[.!?…。！？][\"'”’»)\]]*(?=\s)|\n|\Z)\s*", re.S)
@@ -96,13 +97,73 @@ def _occurrences(docs: DataFrame, with_shingles: bool) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, schema)
 
 
-def similar_units(units: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between distinct paragraphs whose exact similarity is ``SIMILAR`` or more.
+def similar_in_block(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of shingle sets whose exact similarity is ``SIMILAR`` or more."""
+    sizes = np.array([len(s) // 4 for s in sets])
+    values, flat = np.unique(np.frombuffer(b"".join(sets), "<u4"), return_inverse=True)
+    order = np.argsort(flat, kind="stable")
+    owner, flat = np.repeat(np.arange(len(sets)), sizes)[order], flat[order]
+    both = np.zeros((len(sets), len(sets)), "f4")
+    for start in range(0, len(values), 4096):  # so many shingles at a time bound the memory
+        part = slice(*np.searchsorted(flat, [start, start + 4096]))
+        holds = np.zeros((len(sets), min(4096, len(values) - start)), "f4")
+        holds[owner[part], flat[part] - start] = 1
+        both += holds @ holds.T
+    return np.nonzero(np.triu(both >= SIMILAR * (sizes[:, None] + sizes - both.astype("f8")), 1))
+
+
+def _remaining_links(members: DataFrame) -> DataFrame:
+    """All links ``a``, ``b`` between similar ``members`` (``unit``, ``root``, ``shingles``) of different roots.
+
+    Two similar sets share one of their rarest shingles, if each takes as many
+    as it may miss in the other and one more. So only members that share such a
+    shingle are compared, which parts texts made from one template by what was
+    filled in. Members of the most frequent root of a shingle are compared with
+    those of other roots alone. Large groups are dealt into pairs of blocks.
+    """
+    each = F.explode(F.expr("transform(sequence(1, length(shingles), 4), i -> substring(shingles, i, 4))"))
+    held = members.select("unit", "root", each.alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = held.join(counts, "shingle").groupBy("unit", "root").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    rarest = F.slice("all", 1, (F.size("all") - F.ceil(F.size("all") * SIMILAR - 1e-6) + 1).cast("int"))
+    keys = stored(ranked.select("unit", "root", F.explode(rarest).alias("key")).where("key.n > 1").select("unit", "root", "key.shingle"), "rare-shingles")
+    groups = keys.groupBy("shingle", "root").agg(F.count("*").alias("n"))
+    groups = groups.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    groups = groups.select(
+        "shingle",
+        F.col("main.root").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others"),
+        F.ceil(F.col("main.n") / BLOCK).alias("mains"),
+    )
+    # blocks of other roots come first and meet every block; those of the main root meet only them
+    in_main = F.col("root") == F.col("main")
+    own = F.when(in_main, F.col("others") + F.expr("pmod(xxhash64(unit), mains)")).otherwise(F.expr("pmod(xxhash64(unit), others)"))
+    last = F.col("others") - 1 + F.when(in_main, 0).otherwise(F.col("mains"))
+    dealt = keys.join(groups, "shingle").select("unit", "shingle", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+    dealt = dealt.where("own != other").select("unit", "shingle", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    blocks = dealt.join(members, "unit").groupBy("shingle", "low", "high").agg(F.collect_list(F.struct("unit", "root", "shingles")).alias("block"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.column(0):
+                units, roots, sets = (block.values.field(n) for n in range(3))
+                units, roots = units.to_numpy(), roots.to_numpy()
+                a, b = similar_in_block(sets.to_pylist())
+                new = roots[a] != roots[b]
+                yield pa.record_batch([pa.array(units[a[new]]), pa.array(units[b[new]])], names=["a", "b"])
 
-    Within a colliding band every paragraph is compared with the smallest and
-    the largest unit of the band, which connects groups of copies without
-    forming all their pairs; bands are aggregated before the shuffle and joined
-    by key, so a band that holds very many paragraphs can be split.
+    return blocks.where(F.size("block") > 1).select("block").mapInArrow(compare, "a long, b long").distinct()
+
+
+def similar_units(units: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that connect all distinct paragraphs with a common band and a similarity of ``SIMILAR`` or more.
+
+    Within a colliding band every paragraph is first compared with the smallest
+    and the largest unit of the band, which connects groups of copies without
+    forming all their pairs. Where that leaves a band in several parts, the
+    pairs between the parts are compared too. Bands are aggregated before the
+    shuffle and joined by key, so a band that holds very many paragraphs can be
+    split.
     """
     bands = bands_for(SIMILAR)
 
@@ -122,13 +183,21 @@ def similar_units(units: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(close, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
     banded = units.select("unit", "shingles").mapInArrow(keys, "unit long, band long")
-    met = banded.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high")).where("low < high")
-    pairs = banded.join(met, "band").select(F.col("unit").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
+    met = banded.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high"), F.count("*").alias("n")).where("low < high")
+    met = stored(banded.join(met, "band"), "paragraph-bands")
+    pairs = met.select(F.col("unit").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "paragraph-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
     sets = stored(units.select("unit", "shingles").join(ends, "unit", "left_semi"), "paragraph-shingles")
     left, right = (sets.select(F.col("unit").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(same, "a long, b long")
+    links = pairs.join(left, "a").join(right, "b").select("a", "b", "a_set", "b_set").mapInArrow(same, "a long, b long")
+    links = stored(links, "paragraph-links")
+    # up to three paragraphs have all been compared with each other
+    crowded = met.where("n > 3").select("band", "unit").join(components(links).withColumnRenamed("node", "unit"), "unit", "left")
+    crowded = crowded.withColumn("root", F.coalesce("root", "unit"))
+    parted = crowded.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    members = crowded.join(parted, "band", "left_semi").select("unit", "root").distinct().join(sets, "unit")
+    return links.unionByName(_remaining_links(stored(members, "parted-paragraphs")))
 
 
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:

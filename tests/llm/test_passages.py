@@ -1,6 +1,20 @@
 import random
 
-from contactflow.llm.passages import bands_for, drop_repeated_passages, paragraphs, passage_report, repeated_paragraphs
+import numpy as np
+from xxhash import xxh64_intdigest
+
+from contactflow.llm import passages
+from contactflow.llm.components import components
+from contactflow.llm.passages import (
+    band_keys,
+    bands_for,
+    drop_repeated_passages,
+    paragraphs,
+    passage_report,
+    repeated_paragraphs,
+    shingles,
+    similar_units,
+)
 
 
 def prose(rng, sentences):
@@ -35,3 +49,24 @@ def test_pasted_passages_go_once_and_the_rest_stays(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     report = passage_report(spark, str(tmp_path)).collect()
     assert len(report) == len(rows) and {r.doc_id for r in report if r.n_removed_words} == {9, 12, 21}
+
+
+def test_all_similar_pairs_of_a_crowded_band_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK", 16)
+    rng = random.Random(5)
+    # Made-up sentences from one template: 40 common words, 20 of their own, each with a near copy; one has many copies.
+    template, texts = [f"t{n}" for n in range(40)], []
+    for n in range(150):
+        text = template + [f"w{rng.randrange(10**6)}" for _ in range(20)]
+        texts += [text] + [[*text[:k], "changed", *text[k + 1 :]] for k in ([rng.randrange(60)] if n else range(60))]
+    sets = shingles([np.array([xxh64_intdigest(w) for w in text], "u8") for text in texts]).to_pylist()
+    units = spark.createDataFrame([(n, bytearray(s)) for n, s in enumerate(sets)], "unit long, shingles binary").repartition(4)
+    roots = {r.node: r.root for r in components(similar_units(units)).collect()}
+    keys, hashes = band_keys(sets, 4).reshape(-1, 4), [set(np.frombuffer(s, "<u4").tolist()) for s in sets]
+    similar = 0
+    for a in range(len(sets)):
+        for b in np.flatnonzero((keys[:a] == keys[a]).any(axis=1)).tolist():
+            if len(hashes[a] & hashes[b]) >= 0.8 * len(hashes[a] | hashes[b]):
+                similar += 1
+                assert roots.get(a, a) == roots.get(b, b)
+    assert similar > 300 and len(set(roots.values())) > 100
