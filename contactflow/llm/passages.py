@@ -26,7 +26,7 @@ from contactflow.tables import load
 SHINGLE = 5  # words
 SIMILAR = 0.8  # Jaccard similarity of two paragraphs' shingles
 BLOCK = 128  # paragraphs on each side of a block of comparisons
-LEAST_PARAGRAPH = 10  # words; shorter ones are only removed between repeated ones
+LEAST_PARAGRAPH = 10  # words; shorter ones are compared together with their neighbours
 LEAST_PASSAGE = 20  # words of neighbouring repeated paragraphs that make a passage
 PARAGRAPH = re.compile(r"[^\n]*?(?:[.!?…。！？][\"'”’»)\]]*(?=\s)|\n|\Z)\s*", re.S)
 
@@ -72,8 +72,27 @@ def band_keys(sets: list[bytes], bands: int, rows: int = 2) -> np.ndarray:
     return keys.ravel().view("i8")
 
 
-def _occurrences(docs: DataFrame, with_shingles: bool) -> DataFrame:
-    """Every paragraph of ``LEAST_PARAGRAPH`` words or more: ``doc_id``, ``at``, ``unit`` (hash of its words)."""
+def short_runs(sizes: list[int]) -> list[tuple[int, int]]:
+    """First and last places of the shortest runs of ``LEAST_PARAGRAPH`` words that begin or end with a shorter paragraph.
+
+    Whatever stands around a passage of that many words, those of its runs that
+    lie inside it cover all its short paragraphs.
+    """
+    found = set()
+    for n, size in enumerate(sizes):
+        if 0 < size < LEAST_PARAGRAPH:
+            for step, stop in ((1, len(sizes)), (-1, -1)):
+                words = 0
+                for end in range(n, stop, step):
+                    words += sizes[end]
+                    if words >= LEAST_PARAGRAPH:
+                        found.add((min(n, end), max(n, end)))
+                        break
+    return sorted(found)
+
+
+def _long_paragraphs(docs: DataFrame) -> DataFrame:
+    """Every paragraph of ``LEAST_PARAGRAPH`` words or more: ``doc_id``, ``at``, ``unit`` (hash of its words), ``shingles``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -87,14 +106,45 @@ def _occurrences(docs: DataFrame, with_shingles: bool) -> DataFrame:
                             ids.append(key)
                             at.append(n)
                             units.append(xxh64_intdigest(b" ".join(words)))
-                            if with_shingles:
-                                sets.append(np.fromiter(map(xxh64_intdigest, words), "u8", len(words)))
+                            sets.append(np.fromiter(map(xxh64_intdigest, words), "u8", len(words)))
                 columns = [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(np.array(units, "u8").view("i8"))]
-                yield pa.record_batch(columns + [shingles(sets)] * with_shingles, names=names)
+                yield pa.record_batch([*columns, shingles(sets)], names=["doc_id", "at", "unit", "shingles"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, at int, unit long, shingles binary")
+
+
+def _places(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``at``, ``until``, ``unit`` and ``beside`` of all long paragraphs and of all runs with short ones.
+
+    If a long paragraph begins or ends a run, ``beside`` is its unit and
+    ``unit`` stands for the short ones and their side; else both are equal.
+    """
 
-    names = ["doc_id", "at", "unit"] + ["shingles"] * with_shingles
-    schema = "doc_id long, at int, unit long" + ", shingles binary" * with_shingles
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, schema)
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 128):
+                batch = whole.slice(start, 128)
+                ids, at, until, units, beside = [], [], [], [], []
+                for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    pieces = [p.encode().lower().split() for p in paragraphs(text.as_py())]
+                    sizes = [len(p) for p in pieces]
+                    long = {n: xxh64_intdigest(b" ".join(p)) for n, p in enumerate(pieces) if sizes[n] >= LEAST_PARAGRAPH}
+                    runs = short_runs(sizes)
+                    for first, last in runs:
+                        side = 1 if last in long else 2 if first in long else 0
+                        short = pieces[first + (side == 2) : last + (side != 1)]
+                        units.append(xxh64_intdigest(b" ".join([w for p in short for w in p]), side))
+                        beside.append(long[last] if side == 1 else long[first] if side == 2 else units[-1])
+                    ids += [key] * (len(runs) + len(long))
+                    at += [r[0] for r in runs] + list(long)
+                    until += [r[1] for r in runs] + list(long)
+                    units += long.values()
+                    beside += long.values()
+                columns = [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(until, pa.int32())]
+                columns += [pa.array(np.array(c, "u8").view("i8")) for c in (units, beside)]
+                yield pa.record_batch(columns, names=["doc_id", "at", "until", "unit", "beside"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, at int, until int, unit long, beside long")
 
 
 def similar_in_block(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -203,20 +253,29 @@ def similar_units(units: DataFrame) -> DataFrame:
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeats``: the positions of paragraphs that occur earlier, in this or another document.
 
-    Earlier means a smaller (``doc_id``, position), null ids first. ``source_ids``
-    lists the documents that keep the first occurrences.
+    Earlier means a smaller (``doc_id``, position), null ids first. Short
+    paragraphs count if a run of ``LEAST_PARAGRAPH`` words around them occurs
+    earlier with the same short paragraphs and the same or a similar long one.
+    ``source_ids`` lists the documents that keep the first occurrences.
     """
-    first = F.min(F.struct("doc_id", "at")).alias("first")
-    units = _occurrences(docs, True).groupBy("unit").agg(first, F.count("*").alias("n"), F.first("shingles").alias("shingles"))
+    first = F.min(F.struct("doc_id", "at", F.col("at").alias("until"))).alias("first")
+    units = _long_paragraphs(docs).groupBy("unit").agg(first, F.count("*").alias("n"), F.first("shingles").alias("shingles"))
     units = stored(units, "paragraphs")
     roots = components(similar_units(units)).withColumnRenamed("node", "unit")
     linked = units.select("unit", "first").join(roots, "unit")
     firsts = linked.groupBy("root").agg(F.min("first").alias("kept"))
     near = linked.join(firsts, "root").select("unit", "kept")
     alone = units.where("n > 1").join(roots, "unit", "left_anti").select("unit", F.col("first").alias("kept"))
-    found = _occurrences(docs, False).join(near.unionByName(alone), "unit")
-    found = found.where(~(F.col("kept.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("kept.at") == F.col("at"))))
-    return found.groupBy("doc_id").agg(
+    places = stored(_places(docs), "paragraph-places")
+    runs = places.where("at < until").join(roots.withColumnRenamed("unit", "beside"), "beside", "left")
+    runs = runs.select("doc_id", "at", "until", F.xxhash64("unit", F.coalesce("root", "beside")).alias("unit"))
+    again = runs.groupBy("unit").agg(F.min(F.struct("doc_id", "at", "until")).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    found = places.where("at = until").select("doc_id", "at", "until", "unit").unionByName(runs)
+    found = found.join(near.unionByName(alone).unionByName(again.drop("n")), "unit")
+    # a run may overlap its own first occurrence, which stays whole
+    own = F.col("kept.doc_id").eqNullSafe(F.col("doc_id"))
+    found = found.withColumn("at", F.when(own, F.greatest("at", F.col("kept.until") + 1)).otherwise(F.col("at"))).where("at <= until")
+    return found.select("doc_id", "kept", F.explode(F.sequence("at", "until")).alias("at")).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("at")).alias("repeats"), F.sort_array(F.collect_set("kept.doc_id")).alias("source_ids")
     )
 

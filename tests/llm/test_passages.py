@@ -70,3 +70,17 @@ def test_all_similar_pairs_of_a_crowded_band_are_linked(spark, monkeypatch):
                 similar += 1
                 assert roots.get(a, a) == roots.get(b, b)
     assert similar > 300 and len(set(roots.values())) > 100
+
+
+def test_passages_of_short_sentences_go_once(spark):
+    rng = random.Random(8)
+
+    def short(n):
+        """Lines of two to five random words, made up for the test."""
+        return "".join(" ".join(f"s{rng.randrange(10**6)}" for _ in range(rng.randint(2, 5))) + ".\n" for _ in range(n))
+
+    shared, line = short(16), "One more line.\n"
+    texts = [short(9) + shared + short(7), short(4) + shared + short(12), prose(rng, 3) + "\n" + shared + prose(rng, 3), line * 12]
+    docs = spark.createDataFrame([(n, t, len(t)) for n, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    clean = {r.doc_id: r.text for r in drop_repeated_passages(spark, docs, "").collect()}
+    assert clean == {0: texts[0], 1: texts[1].replace(shared, ""), 2: texts[2].replace(shared, ""), 3: line * 4}
