@@ -283,21 +283,25 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
 def without(text: str | None, repeats: list[int] | None) -> tuple[str, int, int]:
     """The text without its repeated passages, the words removed and the number of passages.
 
-    Neighbouring repeated paragraphs form a passage; shorter paragraphs between
-    them belong to it. Passages under ``LEAST_PASSAGE`` words stay.
+    Neighbouring repeated paragraphs form a passage. Fewer than
+    ``LEAST_PARAGRAPH`` other words between them do not end it, but stay in the
+    text. Passages under ``LEAST_PASSAGE`` words stay.
     """
     pieces, gone, passages = paragraphs(text), set(), 0
-    marked, run, size, removed = set(repeats or ()), [], 0, 0
+    marked, run, size, gap, removed = set(repeats or ()), [], 0, 0, 0
     for n, piece in enumerate([*pieces, None]):
         words = len(piece.encode().split()) if piece is not None else LEAST_PARAGRAPH
         if n in marked:
-            run, size = [*run, *range(run[-1] + 1, n + 1)] if run else [n], size + words
-        elif words >= LEAST_PARAGRAPH and run:
-            if size >= LEAST_PASSAGE:
-                gone |= set(run)
-                passages += 1
-                removed += sum(len(pieces[i].encode().split()) for i in run)
-            run, size = [], 0
+            run.append(n)
+            size, gap = size + words, 0
+        elif run:
+            gap += words
+            if gap >= LEAST_PARAGRAPH:
+                if size >= LEAST_PASSAGE:
+                    gone.update(run)
+                    passages += 1
+                    removed += size
+                run, size, gap = [], 0, 0
     return "".join(p for n, p in enumerate(pieces) if n not in gone), removed, passages
 
 

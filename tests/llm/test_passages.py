@@ -14,6 +14,7 @@ from contactflow.llm.passages import (
     repeated_paragraphs,
     shingles,
     similar_units,
+    without,
 )
 
 
@@ -84,3 +85,16 @@ def test_passages_of_short_sentences_go_once(spark):
     docs = spark.createDataFrame([(n, t, len(t)) for n, t in enumerate(texts)], "doc_id long, text string, n_chars long")
     clean = {r.doc_id: r.text for r in drop_repeated_passages(spark, docs, "").collect()}
     assert clean == {0: texts[0], 1: texts[1].replace(shared, ""), 2: texts[2].replace(shared, ""), 3: line * 4}
+
+
+def test_unique_lines_between_repeated_ones_stay(spark):
+    opening = "This line opens every list of this site and it has more than twenty words, so that it is a passage by itself.\n"
+    closing = "This line closes every list of this site and it has more than twenty words, so that it is a passage by itself.\n"
+    lists = ["".join(f"Item {name}{n}.\n" for n in range(40)) for name in "ab"]
+    texts = [opening + lists[0] + closing, opening + lists[1] + closing, opening + "Same.\n" + closing, opening + "Same.\n" + closing]
+    docs = spark.createDataFrame([(n, t, len(t)) for n, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    clean = {r.doc_id: r.text for r in drop_repeated_passages(spark, docs, "").collect()}
+    assert clean == {0: texts[0], 1: lists[1], 2: "Same.\n"}
+    twelve = "One two three four five six seven eight nine ten eleven twelve.\n"
+    assert without(twelve + "New.\n" + twelve, [0, 2]) == ("New.\n", 24, 1)
+    assert without(twelve + lists[0] + twelve, [0, 41]) == (twelve + lists[0] + twelve, 0, 0)
