@@ -26,6 +26,7 @@ from contactflow.tables import load
 SHINGLE = 5  # words
 SIMILAR = 0.8  # Jaccard similarity of two paragraphs' shingles
 BLOCK = 128  # paragraphs on each side of a block of comparisons
+SLOTS = 1 << 25  # bits of the table that tells most unrepeated paragraphs
 LEAST_PARAGRAPH = 10  # words; shorter ones are compared together with their neighbours
 LEAST_PASSAGE = 20  # words of neighbouring repeated paragraphs that make a passage
 PARAGRAPH = re.compile(r"[^\n]*?(?:[.!?…。！？][\"'”’»)\]]*(?=\s)|\n|\Z)\s*", re.S)
@@ -117,7 +118,7 @@ def _places(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``at``, ``until``, ``unit`` and ``beside`` of all long paragraphs and of all runs with short ones.
 
     If a long paragraph begins or ends a run, ``beside`` is its unit and
-    ``unit`` stands for the short ones and their side; else both are equal.
+    ``unit`` stands for the short ones and their side; else ``beside`` is null.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,14 +135,14 @@ def _places(docs: DataFrame) -> DataFrame:
                         side = 1 if last in long else 2 if first in long else 0
                         short = pieces[first + (side == 2) : last + (side != 1)]
                         units.append(xxh64_intdigest(b" ".join([w for p in short for w in p]), side))
-                        beside.append(long[last] if side == 1 else long[first] if side == 2 else units[-1])
+                        beside.append(long[last] if side == 1 else long[first] if side == 2 else None)
                     ids += [key] * (len(runs) + len(long))
                     at += [r[0] for r in runs] + list(long)
                     until += [r[1] for r in runs] + list(long)
                     units += long.values()
-                    beside += long.values()
+                    beside += [None] * len(long)
                 columns = [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(until, pa.int32())]
-                columns += [pa.array(np.array(c, "u8").view("i8")) for c in (units, beside)]
+                columns += [pa.array(c, pa.uint64()).view(pa.int64()) for c in (units, beside)]
                 yield pa.record_batch(columns, names=["doc_id", "at", "until", "unit", "beside"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, at int, until int, unit long, beside long")
@@ -250,6 +251,23 @@ def similar_units(units: DataFrame) -> DataFrame:
     return links.unionByName(_remaining_links(stored(members, "parted-paragraphs")))
 
 
+def _likely_among(places: DataFrame, units: DataFrame) -> DataFrame:
+    """All places of ``units`` and a few others, so that most places need no shuffle."""
+    slot = F.pmod("unit", F.lit(SLOTS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(unit, {SLOTS}) % 64 as int))")
+    held = units.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most SLOTS / 64 rows
+    table = np.zeros(SLOTS // 64, "i8")
+    table[held["word"].to_numpy("i8")] = held["bits"].to_numpy("i8")
+    shared = places.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def likely(unit: pd.Series) -> pd.Series:
+        at = unit.to_numpy() % SLOTS
+        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return places.where(likely("unit"))
+
+
 def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeats``: the positions of paragraphs that occur earlier, in this or another document.
 
@@ -266,12 +284,15 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     firsts = linked.groupBy("root").agg(F.min("first").alias("kept"))
     near = linked.join(firsts, "root").select("unit", "kept")
     alone = units.where("n > 1").join(roots, "unit", "left_anti").select("unit", F.col("first").alias("kept"))
+    known = stored(near.unionByName(alone), "repeated-paragraphs")
     places = stored(_places(docs), "paragraph-places")
-    runs = places.where("at < until").join(roots.withColumnRenamed("unit", "beside"), "beside", "left")
-    runs = runs.select("doc_id", "at", "until", F.xxhash64("unit", F.coalesce("root", "beside")).alias("unit"))
-    again = runs.groupBy("unit").agg(F.min(F.struct("doc_id", "at", "until")).alias("kept"), F.count("*").alias("n")).where("n > 1")
-    found = places.where("at = until").select("doc_id", "at", "until", "unit").unionByName(runs)
-    found = found.join(near.unionByName(alone).unionByName(again.drop("n")), "unit")
+    mixed = places.where("beside is not null").join(roots.withColumnRenamed("unit", "beside"), "beside", "left")
+    mixed = mixed.select("doc_id", "at", "until", F.xxhash64("unit", F.coalesce("root", "beside")).alias("unit"))
+    places = places.where("beside is null").drop("beside").unionByName(mixed)
+    again = places.where("at < until").groupBy("unit").count().where("count > 1")
+    places = stored(_likely_among(places, again.select("unit").unionByName(known.select("unit"))), "likely-repeats")
+    again = places.where("at < until").groupBy("unit").agg(F.min(F.struct("doc_id", "at", "until")).alias("kept"), F.count("*").alias("n"))
+    found = places.join(known.unionByName(again.where("n > 1").drop("n")), "unit")
     # a run may overlap its own first occurrence, which stays whole
     own = F.col("kept.doc_id").eqNullSafe(F.col("doc_id"))
     found = found.withColumn("at", F.when(own, F.greatest("at", F.col("kept.until") + 1)).otherwise(F.col("at"))).where("at <= until")
