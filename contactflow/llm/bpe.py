@@ -15,24 +15,24 @@ one encoding, so one state for each position is enough.
 from __future__ import annotations
 
 import json
-import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from contactflow.llm.pieces import PLAIN, PieceEncoder, read_tokenizer, slices
 from contactflow.tables import load
 
-# Bounds of the tables that each worker fills while it runs; they are emptied when full.
-MAX_TRANSITIONS = 500_000
-MAX_WORDS = 150_000
+MAX_TRANSITIONS = 500_000  # a worker's table of transitions is emptied when full
 NEVER = 1 << 60
+WORDS = "word_bpe_49k.json"
 
 
 class Automaton:
@@ -121,8 +121,7 @@ class Codec:
     """Encodes whole texts and decodes ids as the given tokenizer file defines.
 
     The file's own rules normalise and split the text; the automaton encodes
-    the words. White space always ends a word, so texts are cut there first and
-    repeated pieces are looked up.
+    the words; repeated pieces of text are looked up.
     """
 
     def __init__(self, definition: str):
@@ -136,9 +135,16 @@ class Codec:
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         rules = Tokenizer.from_str(definition)
         self.normalizer, self.splitter, self.decoder = rules.normalizer, rules.pre_tokenizer, rules.decoder
-        self.seen: dict[bytes, tuple[int, ...]] = {}
+        # a vocabulary that lower-cases and splits words as usual needs its rules only for unusual pieces
+        self.direct = [self._by_rules(w) for w in (b"Ab", b" aB")] == [self.automaton.encode("ab")] * 2
+        self.pieces = PieceEncoder(lambda pieces: list(map(self._piece, pieces)), list(self.special))
 
-    def _piece(self, piece: bytes) -> tuple[int, ...]:
+    def _piece(self, piece: bytes) -> list[int]:
+        if self.direct and PLAIN.fullmatch(piece):
+            return self.automaton.encode(piece.decode().strip().lower())
+        return self._by_rules(piece)
+
+    def _by_rules(self, piece: bytes) -> list[int]:
         out: list[int] = []
         text = piece.decode()
         for part in self.cut.split(text) if self.cut else [text]:
@@ -148,17 +154,10 @@ class Codec:
                 part = self.normalizer.normalize_str(part) if self.normalizer else part
                 for word, _ in self.splitter.pre_tokenize_str(part):
                     out += self.automaton.encode(word)
-        return tuple(out)
+        return out
 
     def encode(self, text: bytes | None) -> list[int]:
-        seen = self.seen
-        if len(seen) > MAX_WORDS:
-            seen.clear()
-        pieces = (text or b"").split()
-        for piece in pieces if len(pieces) < 64 else set(pieces):
-            if piece not in seen:
-                seen[piece] = self._piece(piece)
-        return list(chain.from_iterable(map(seen.__getitem__, pieces)))
+        return self.pieces.ids(pa.array([text], pa.binary()))[0].tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The arc labels of the ids, joined as the file's decoder says (by blanks if it has none)."""
@@ -166,43 +165,27 @@ class Codec:
         return self.decoder.decode(labels) if self.decoder else " ".join(labels)
 
 
-_codecs: dict[int, Codec] = {}
-
-
+@lru_cache(2)
 def _codec(definition: str) -> Codec:
     """One codec for each worker process and tokenizer file."""
-    key = hash(definition)
-    if key not in _codecs:
-        _codecs[key] = Codec(definition)
-    return _codecs[key]
-
-
-def read_tokenizer(path: str | None = None) -> str:
-    """The text of a tokenizer file, by default the word tokenizer in ``TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        return file.read()
-
-
-def _sliced(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
+    return Codec(definition)
 
 
 def round_trip_report(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """For every document: its number of tokens, and digests of its ids and of the text decoded from them."""
-    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
+    shared = spark.sparkContext.broadcast(read_tokenizer(WORDS, tokenizer))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         names = {i: str(i) for i in codec.labels}
-        for batch in batches:
-            sizes, ids_digests, text_digests = [], [], []
-            for text in batch.column(1):
-                ids = codec.encode(text.as_py())
-                sizes.append(len(ids))
+        for batch in slices(batches, 1):
+            flat, at = codec.pieces.ids(batch.column(1))
+            ids_digests, text_digests = [], []
+            for start, end in zip(at[:-1], at[1:]):
+                ids = flat[start:end].tolist()
                 ids_digests.append(sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest())
                 text_digests.append(sha256(codec.decode(ids).encode()).hexdigest())
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())]
+            columns = [batch.column(0), pa.array(np.diff(at)), pa.array(ids_digests, pa.string()), pa.array(text_digests, pa.string())]
             yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     rows = load(spark, folder, "documents").select("doc_id", F.col("text").cast("binary").alias("text"))
@@ -211,14 +194,15 @@ def round_trip_report(spark: SparkSession, folder: str, tokenizer: str | None =
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str, tokenizer: str | None = None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids`` and ``decoded`` of every document; a null text is empty."""
-    shared = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
+    shared = spark.sparkContext.broadcast(read_tokenizer(WORDS, tokenizer))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in chain.from_iterable(map(_sliced, batches)):
-            ids = [codec.encode(text.as_py()) for text in batch.column(1)]
-            columns = [batch.column(0), pa.array(map(len, ids), pa.int64()), pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())]
-            yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids", "decoded"])
+        for batch in slices(batches, 1):
+            flat, at = codec.pieces.ids(batch.column(1))
+            ids = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat.astype(np.int32)))
+            decoded = pa.array([codec.decode(flat[start:end].tolist()) for start, end in zip(at[:-1], at[1:])], pa.string())
+            yield pa.record_batch([batch.column(0), pa.array(np.diff(at)), ids, decoded], names=["doc_id", "n_tokens", "ids", "decoded"])
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     return rows.mapInArrow(each, T.StructType([rows.schema["doc_id"]]).add("n_tokens", "long").add("ids", T.ArrayType(T.IntegerType())).add("decoded", "string"))

@@ -9,11 +9,8 @@ works on every store that Spark writes to.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +18,24 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
+from contactflow.llm.pieces import library_encoder, read_tokenizer, slices, vocabulary_size
 from contactflow.llm.storage import stored
 from contactflow.tables import load, scratch_dir
 
 SHARD_IDS = 1 << 20  # a shard ends with the document that reaches this many ids
-MAX_WORDS = 150_000  # pieces of text that a worker remembers
 BUCKETS = 1 << 18
 
-# White space as the tokenizer's pattern sees it (Unicode White_Space).
-BLANK = "\t-\r \x85\xa0  -     　"
-PIECE = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 
-
-def compress(ids: np.ndarray, first: int, rounds: int = 4, per_round: int = 4096, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first: int, per_round: int = 4096, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules (two columns) of a sequence of ids below ``first``; rule ``n`` is symbol ``first + n``.
 
     Each round counts all neighbouring pairs and replaces the most frequent
-    ones, at least ``least`` times each; overlapping pairs are taken from the left.
+    ones; overlapping pairs are taken from the left. It ends when no pair
+    occurs ``least`` times.
     """
     symbols, rules = ids.astype(np.int64), []
-    for _ in range(rounds):
+    while len(symbols) > 1:
         keys = (symbols[:-1] << 32) | symbols[1:]
         slots = (symbols[:-1] * 40503 + symbols[1:] * 9973) & (BUCKETS - 1)
         often = np.bincount(slots, minlength=BUCKETS) >= least
@@ -96,30 +89,6 @@ def read_range(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, first:
     return expand(symbols[a:b], rules, first)[skip : skip + count]
 
 
-class Encoder:
-    """Encodes whole texts with the tokenizers library.
-
-    Splitting never joins text across the start of a white-space run, so pieces
-    cut there are encoded once and remembered.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker for each core
-        self.library = Tokenizer.from_str(definition)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.seen: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, text: str | None) -> list[int]:
-        pieces, seen = PIECE.findall(text or ""), self.seen
-        if len(seen) > MAX_WORDS:
-            seen.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in seen]
-        for piece, got in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)) if new else ():
-            seen[piece] = tuple(got.ids)
-        return list(chain.from_iterable(map(seen.__getitem__, pieces)))
-
-
 SHARD = (
     T.StructType().add("part", "integer").add("shard", "integer").add("first_symbol", "long").add("symbols", "binary")
     .add("rules", "binary").add("sizes", "binary").add("doc_sizes", "binary").add("doc_ids", T.ArrayType(T.LongType()))
@@ -133,11 +102,10 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_id: int, shard
     ``shard`` number the shards in that order.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
+    first = max(vocabulary_size(definition), end_id + 1)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(shared.value), TaskContext.get().partitionId()
-        first = max(encoder.library.get_vocab_size(), end_id + 1)
-        rows = ((d.as_py(), t.as_py()) for b in batches for d, t in zip(b.column(0), b.column(1)))
+        encoder, part = library_encoder(shared.value), TaskContext.get().partitionId()
         keys, parts, held, shard = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
@@ -146,14 +114,17 @@ def write_shards(docs: DataFrame, path: str, definition: str, end_id: int, shard
             values = [part, shard, first, *(b.tobytes() for b in blobs), keys]
             return pa.RecordBatch.from_pylist([dict(zip(SHARD.names, values))], schema=SHARD_ARROW)
 
-        for key, text in rows:
-            ids = np.array([*encoder.encode(text), end_id], "<u4")
-            keys.append(key)
-            parts.append(ids)
-            held += len(ids)
-            if held >= shard_ids:
-                yield close()
-                keys, parts, held, shard = [], [], 0, shard + 1
+        for batch in slices(batches, 1):
+            ids, at = encoder.ids(batch.column(1))
+            ends = (at[1:] + np.arange(1, len(at))).tolist()
+            ids = np.insert(ids, at[1:], end_id).astype("<u4")
+            for key, start, end in zip(batch.column(0).to_pylist(), [0, *ends], ends):
+                keys.append(key)
+                parts.append(ids[start:end])
+                held += end - start
+                if held >= shard_ids:
+                    yield close()
+                    keys, parts, held, shard = [], [], 0, shard + 1
         if keys:
             yield close()
 
@@ -200,8 +171,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
 def packed_report(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
     """Write the ids of all documents to shards and report every document as read back from them."""
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        definition = file.read()
+    definition = read_tokenizer("byte_bpe_50k.json", tokenizer)
     path = scratch_dir(spark, "token-shards")
     write_shards(load(spark, folder, "documents"), path, definition, end_id)
     return read_shards(spark, path)

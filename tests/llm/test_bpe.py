@@ -4,7 +4,8 @@ import random
 
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from contactflow.llm.bpe import Codec, encode_documents, read_tokenizer, round_trip_report
+from contactflow.llm.bpe import Codec, encode_documents, round_trip_report
+from contactflow.llm.pieces import read_tokenizer
 
 # Odd texts made up for the test.
 TEXTS = [
@@ -28,7 +29,7 @@ def texts():
 
 def test_ids_and_text_match_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    codec, library = Codec(read_tokenizer()), Tokenizer.from_file(path)
+    codec, library = Codec(read_tokenizer("word_bpe_49k.json")), Tokenizer.from_file(path)
     for text in texts():
         want = library.encode(text or "", add_special_tokens=False).ids
         got = codec.encode(None if text is None else text.encode())

@@ -3,9 +3,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from contactflow.llm.packing import Encoder, compress, expand, lengths, packed_report, read_range
+from contactflow.llm.packing import compress, expand, lengths, packed_report, read_range
+from contactflow.llm.pieces import library_encoder
 
 # Odd texts made up for the test.
 TEXTS = [None, "", " ", "  a  b \n\n c\t", "x<|endoftext|> y  <|endoftext|>", "don't!!  stop\xa0 \x85now \x1c \x1d x", "ééé 漢字 🙂 " * 5]
@@ -26,11 +28,11 @@ def test_files_hold_the_library_ids(spark, tmp_path):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(1)
     texts = TEXTS + [" ".join(rng.choices(["tion", "ther,", "Éa", "12", "\n", "", "ab'll"], k=200)) for _ in range(60)]
-    encoder = Encoder(library.to_str())
+    encoder = library_encoder(library.to_str())
     want, start = {}, 0
     for i, text in enumerate(texts):
         ids = library.encode(text or "", add_special_tokens=False).ids
-        assert encoder.encode(text) == ids, text
+        assert encoder.ids(pa.array([text], pa.string()))[0].tolist() == ids, text
         ids.append(2)
         want[i] = (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
