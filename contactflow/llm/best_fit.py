@@ -117,8 +117,8 @@ def pack(docs: DataFrame, definition: str, end_id: int, room: int = 1024) -> Dat
     A document's tokens end with ``end_id``; a null text is empty. Longer ones
     are cut into pieces of ``room``, of which the first may be shorter. Returns
     ``doc_id``, ``piece``, ``start`` (tokens of the document before it),
-    ``length``, ``ids``, ``ids_crc32``, ``sequence_id`` and ``offset``. Rows
-    that repeat a document, or its ``doc_id``, are packed like any others.
+    ``length``, ``ids`` (little-endian, four bytes each), ``ids_crc32``,
+    ``sequence_id`` and ``offset``. Rows a document, or its ``doc_id``, are packed like any others.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "part", "place"]
@@ -145,15 +145,16 @@ def pack(docs: DataFrame, definition: str, end_id: int, room: int = 1024) -> Dat
             before += rows
             raw = ids.astype("<u4")
             sums = [zlib.crc32(raw[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+            held = [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(raw)]
             columns = [
                 batch.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32))),
+                pa.Array.from_buffers(pa.binary(), len(doc), held),
                 pa.array(np.full(len(doc), part), pa.int32()), pa.array(place),
             ]
             yield pa.record_batch(columns, names=names)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, part int, place long"
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary, part int, place long"
     pieces = stored(rows.mapInArrow(cut, schema), "token-pieces")
     held = stored(pieces.groupBy("part", "length").agg(F.count("*").alias("held")), "piece-lengths")
     counts = np.zeros(room + 1, np.int64)

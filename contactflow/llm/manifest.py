@@ -23,17 +23,20 @@ FAN = 3  # neighbouring nodes that are hashed into one
 BLOCK = 7  # levels up to which a run is stored once
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+# Digests are hashed as hexadecimal text but carried as bytes, 32 each.
 CLIMB = """
 WITH RECURSIVE climb (leaf, tree, block, level, node, digest, others) MAX RECURSION LEVEL 1000 AS (
-  SELECT leaf, tree, block, 0, node, digest, '' FROM {leaves}
+  SELECT leaf, tree, block, 0, node, digest, X'' FROM {leaves}
   UNION ALL
-  SELECT c.leaf, c.tree, c.block, c.level + 1, r.parent,
-         sha2(concat_ws('', slice(r.nodes, 1, int(c.node % {fan})), c.digest, slice(r.nodes, int(c.node % {fan}) + 2, {fan})), 256),
-         concat_ws('', slice(r.nodes, 1, int(c.node % {fan})), slice(r.nodes, int(c.node % {fan}) + 2, {fan}))
-  FROM climb c JOIN {runs} r
-    ON c.tree = r.tree AND c.block = r.block AND c.level = r.level AND c.node div {fan} = r.run
+  SELECT leaf, tree, block, level + 1, parent, unhex(sha2(lower(hex(concat(before, digest, after))), 256)), concat(before, after)
+  FROM (
+    SELECT c.leaf, c.tree, c.block, c.level, r.parent, c.digest,
+           substring(r.nodes, 1, 32 * int(c.node % {fan})) AS before, substring(r.nodes, 32 * int(c.node % {fan}) + 33) AS after
+    FROM climb c JOIN {runs} r
+      ON c.tree = r.tree AND c.block = r.block AND c.level = r.level AND c.node div {fan} = r.run
+  )
 )
-SELECT leaf, level, digest, others FROM climb
+SELECT leaf, array_sort(collect_list(struct(level, others, digest))) AS way FROM climb GROUP BY leaf
 """
 
 
@@ -72,10 +75,10 @@ def laid_out(rows: DataFrame) -> DataFrame:
 
 
 def next_level(nodes: DataFrame, purpose: str) -> DataFrame:
-    """Runs of ``FAN`` neighbours: ``run``, the digests of its ``nodes`` in order and their common ``digest``."""
-    held = F.transform(F.array_sort(F.collect_list(F.struct("node", "digest"))), lambda x: x["digest"])
-    runs = nodes.groupBy("tree", "size", F.expr(f"node div {FAN}").alias("run")).agg(held.alias("nodes"))
-    return stored(runs.withColumn("digest", F.sha2(F.concat_ws("", "nodes"), 256)), purpose)
+    """Runs of ``FAN`` neighbours: ``run``, the digests of its ``nodes`` in order, 32 bytes each, and their common ``digest``."""
+    held = F.concat_ws("", F.transform(F.array_sort(F.collect_list(F.struct("node", "digest"))), lambda x: x["digest"]))
+    runs = nodes.groupBy("tree", "size", F.expr(f"node div {FAN}").alias("run")).agg(held.alias("held"))
+    return stored(runs.select("tree", "size", "run", F.unhex("held").alias("nodes"), F.sha2("held", 256).alias("digest")), purpose)
 
 
 def hashed(leaves: DataFrame) -> tuple[DataFrame, DataFrame, str | None]:
@@ -112,7 +115,7 @@ def hashed(leaves: DataFrame) -> tuple[DataFrame, DataFrame, str | None]:
         rows.append(reached.select("tree", "block", (F.col("depth") + level).alias("level"), "run", F.col("run").alias("parent"), "nodes"))
         nodes, level = runs.select("tree", "size", F.col("run").alias("node"), "digest"), level + 1
     root = nodes.first()
-    every = rows[0] if rows else leaves.sparkSession.createDataFrame([], "tree long, block long, level int, run long, parent long, nodes array<string>")
+    every = rows[0] if rows else leaves.sparkSession.createDataFrame([], "tree long, block long, level int, run long, parent long, nodes binary")
     for more in rows[1:]:
         every = every.unionAll(more)
     return stored(every, "runs"), top.select("tree", F.col("digest").alias("subroot")), root and root["digest"]
@@ -122,20 +125,19 @@ def climb(leaves: DataFrame, runs: DataFrame, digest: str) -> DataFrame:
     """For each ``leaf``, the root hashed again from the column ``digest`` and the SHA-256 of the other digests on its way."""
     spark, limit = leaves.sparkSession, "spark.sql.cteRecursionRowLimit"
     start = F.when(F.col("size") == 1, F.col("tree")).otherwise(F.col("node"))
-    start = leaves.select("leaf", "tree", F.expr(f"node div {FAN**BLOCK}").alias("block"), start.alias("node"), F.col(digest).alias("digest"))
+    start = leaves.select("leaf", "tree", F.expr(f"node div {FAN**BLOCK}").alias("block"), start.alias("node"), F.unhex(digest).alias("digest"))
     before = spark.conf.get(limit, None)
     spark.conf.set(limit, "-1")  # the query ends at the root of each leaf
     try:
-        steps = stored(spark.sql(CLIMB.replace("{fan}", str(FAN)), leaves=start, runs=runs), "climbed")
+        ways = spark.sql(CLIMB.replace("{fan}", str(FAN)), leaves=start, runs=runs)
+        others = F.aggregate("way", F.lit(""), lambda text, step: F.concat(text, F.lower(F.hex(step["others"]))))
+        root = F.lower(F.hex(F.element_at("way", -1)["digest"]))
+        return stored(ways.select("leaf", F.sha2(others, 256).alias("proof_sha256"), root.alias("folded_root")), "proofs")
     finally:
         if before is None:
             spark.conf.unset(limit)
         else:
             spark.conf.set(limit, before)
-    way = F.array_sort(F.collect_list(F.struct("level", "others", "digest")))
-    ways = steps.groupBy("leaf").agg(way.alias("way"))
-    others = F.concat_ws("", F.transform("way", lambda x: x["others"]))
-    return ways.select("leaf", F.sha2(others, 256).alias("proof_sha256"), F.element_at("way", -1)["digest"].alias("folded_root"))
 
 
 def audit(docs: DataFrame, received: Column) -> DataFrame:

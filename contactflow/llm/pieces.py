@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED = 400_000  # pieces that a worker keeps at most
-SLICE_BYTES = 4 << 20  # text that is cut at once; a longer text makes its own slice
+SLICE_BYTES = 8 << 20  # text that is cut at once; a longer text makes its own slice
 
 HIGH, LETTER, DIGIT, BLANK, SPACE, OTHER = range(6)
 KIND = np.full(256, HIGH, np.uint8)
@@ -129,6 +129,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: int, limit: int = SLICE_BY
 
 
 PLAIN = re.compile(rb" ?[A-Za-z]+")
+WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+# Byte-level vocabularies write each byte as a printable character: itself, or the next one from 256 on.
+PRINTED = np.arange(256, dtype="<u4")
+PRINTED[[*range(33), *range(127, 161), 173]] = range(256, 324)
+PRINTED[ord("\n")] = ord("\n")  # parts words here
 
 
 @lru_cache(2)
@@ -142,17 +147,16 @@ def library_encoder(definition: str) -> PieceEncoder:
     library.no_truncation()
     library.no_padding()
     model, split = library.model, library.pre_tokenizer
-    # in a byte-level vocabulary a plain word is one piece for the model, its blank written as Ġ
-    direct = not library.normalizer and split and [w for w, _ in split.pre_tokenize_str(" ab1")] == ["Ġab", "1"]
+    # in a byte-level vocabulary a word with its blank is one piece for the model
+    direct = not library.normalizer and split and [w for w, _ in split.pre_tokenize_str(" aé1")] == ["ĠaÃ©", "1"]
 
     def encode(pieces: list[bytes]) -> list[Sequence[int]]:
-        out: list[Sequence[int]] = [()] * len(pieces)
-        rest = []
-        for i, piece in enumerate(pieces):
-            if direct and PLAIN.fullmatch(piece):
-                out[i] = [t.id for t in model.tokenize(piece.decode().replace(" ", "Ġ"))]
-            else:
-                rest.append(i)
+        words = [i for i, piece in enumerate(pieces) if WORD.fullmatch(piece)] if direct else []
+        printed = PRINTED[np.frombuffer(b"\n".join([pieces[i] for i in words]), np.uint8)].tobytes().decode("utf-32-le")
+        out: list[Sequence[int] | None] = [None] * len(pieces)
+        for i, word in zip(words, printed.split("\n")):
+            out[i] = [t.id for t in model.tokenize(word)]
+        rest = [i for i, ids in enumerate(out) if ids is None]
         for i, got in zip(rest, library.encode_batch_fast([pieces[i].decode() for i in rest], add_special_tokens=False)):
             out[i] = got.ids
         return out

@@ -52,7 +52,7 @@ def test_pieces_of_documents(spark, tmp_path):
     found = sorted((r.doc_id is None, r.doc_id, tuple(library.encode(t or "").ids + [2])) for r, t in [(d, d.text) for d in docs.collect()])
     sequences = {}
     for r in out:
-        assert len(r.ids) == r.length <= 256 and r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        assert len(r.ids) == 4 * r.length <= 1024 and r.ids_crc32 == zlib.crc32(r.ids)
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     for places in sequences.values():
         end = 0
@@ -66,7 +66,7 @@ def test_pieces_of_documents(spark, tmp_path):
     for r in sorted(out, key=lambda r: r.piece):
         if r.doc_id in once:
             assert r.start == len(once[r.doc_id]) and (r.piece == 0 or r.length == 256)
-            once[r.doc_id] += r.ids
+            once[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
     assert {i: tuple(ids) for i, ids in once.items()} == {i: ids for _, i, ids in found if i in once}
     docs.limit(0).write.parquet(os.path.join(tmp_path, "documents.parquet"))
     assert sequence_report(spark, str(tmp_path)).collect() == []
