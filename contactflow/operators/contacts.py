@@ -10,7 +10,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactflow import tables
@@ -243,6 +243,26 @@ def master_view(master: DataFrame) -> DataFrame:
     return master.select("email_key", "first_run_id", "last_run_id", *MASTER_VALUES)
 
 
+def contact_master_changes(contacts: DataFrame, stage_runs: DataFrame) -> DataFrame:
+    """The master table's change log: each applied run that changed an email key's values.
+
+    Runs apply as in ``merge_contact_master``, and a run sets a key's values to
+    those of its last contact with that key. The first run is an ``insert``;
+    a later one is an ``update`` if any value differs from the one before it,
+    null counting as ``""``. ``change_no`` numbers a key's changes from 1.
+    """
+    values = F.struct(*[T.nz(c).alias(c) for c in MASTER_VALUES])
+    rows = _master_rows(contacts, stage_runs).select("email_key", "last_order", values.alias("now"))
+    # one row per key and run remains before anything is sorted
+    applied = rows.groupBy("email_key", "last_order.started_at", "last_order.run_id").agg(F.max_by("now", "last_order.ord").alias("now"))
+    order = Window.partitionBy("email_key").orderBy("started_at", "run_id")
+    before = F.lag("now").over(order)
+    kind = F.when(F.row_number().over(order) == 1, "insert").when(before != F.col("now"), "update")
+    changed = applied.withColumn("kind", kind).where("kind is not null")
+    number = F.row_number().over(order).cast("bigint")
+    return changed.select("email_key", number.alias("change_no"), "run_id", "kind", "now.*")
+
+
 # Jobs over a folder of tables -------------------------------------------------
 
 
@@ -287,6 +307,12 @@ def suppress_known_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def contact_master_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    return contact_master_changes(
+        clean_contacts(_enriched(spark, root)), tables.load(spark, root, "stage_runs")
+    )
+
+
 def merge_contact_master_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_contact_master(
         clean_contacts(_enriched(spark, root)), tables.load(spark, root, "stage_runs")
@@ -372,6 +398,19 @@ SELECT email_key, first_run_id, run_id AS last_run_id, {Q.nz('first_name')}, {Q.
 FROM o WHERE last_rank = 1
 """
 
+CONTACT_CHANGE_LOG_SQL = f"""
+WITH c AS (
+  SELECT lower({Q.strip('e.email')}) AS email_key, run_id, started_at, ord,
+    [{Q.nz('first_name')}, {Q.nz('last_name')}, {Q.nz('title')}, {Q.nz('company_name')}, {Q.nz('event_name')}] AS now
+  FROM {_CLEAN} e LEFT JOIN stage_runs r USING (run_id)),
+a AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY email_key, run_id ORDER BY ord DESC) = 1),
+l AS (
+  SELECT *, lag(now) OVER (PARTITION BY email_key ORDER BY started_at NULLS FIRST, run_id) AS before FROM a)
+SELECT email_key, row_number() OVER (PARTITION BY email_key ORDER BY started_at NULLS FIRST, run_id), run_id,
+  CASE WHEN before IS NULL THEN 'insert' ELSE 'update' END, now[1], now[2], now[3], now[4], now[5]
+FROM l WHERE before IS NULL OR before <> now
+"""
+
 
 def _first_3_per_company_job(spark: SparkSession, root: str) -> DataFrame:
     return cap_per_company_job(spark, root, 3)
@@ -387,4 +426,5 @@ SQL_CASES = [
     (_first_3_per_company_job, FIRST_3_PER_COMPANY_SQL),
     (suppress_known_job, UNEXPORTED_CONTACTS_SQL),
     (merge_contact_master_job, CONTACT_MASTER_SQL),
+    (contact_master_changes_job, CONTACT_CHANGE_LOG_SQL),
 ]

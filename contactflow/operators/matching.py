@@ -19,7 +19,7 @@ from contactflow.operators.keep import distinct_rows
 from contactflow.schemas import DIRECTORY_CONTACT_COLUMNS, EVENT_CONTEXT_COLUMNS
 
 
-def _name_key(first: str, last: str) -> F.Column:
+def name_key(first: str, last: str) -> F.Column:
     return T.norm(F.concat(T.nz(first), F.lit(" "), T.nz(last)))
 
 
@@ -27,7 +27,7 @@ def directory_keys(directory: DataFrame) -> DataFrame:
     """Directory people with their name and organisation match keys."""
     return directory.select(
         "person_id",
-        _name_key("first_name", "last_name").alias("name_key"),
+        name_key("first_name", "last_name").alias("name_key"),
         T.norm(F.col("organization.name")).alias("org_key"),
     )
 
@@ -53,7 +53,7 @@ def match_people(
     ).select(
         "run_id",
         "ord",
-        _name_key("speaker_first_name", "speaker_last_name").alias("name_key"),
+        name_key("speaker_first_name", "speaker_last_name").alias("name_key"),
         T.norm("company_name").alias("org_key"),
         *extra,
     ).filter(F.col("name_key") != "")

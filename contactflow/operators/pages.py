@@ -209,8 +209,19 @@ def add_inline(df: DataFrame) -> DataFrame:
     ).drop("_in", "_ik")
 
 
+def computed_once(people: Column) -> Column:
+    """``people``, kept from being computed a second time.
+
+    Spark filters out empty lists before it explodes them, and moves that
+    filter down to the page pass as one expression that repeats every rule
+    inside it. It moves no filter past a column that depends on the partition.
+    """
+    return F.when(F.spark_partition_id() >= 0, people)
+
+
 def _explode_people(facts: DataFrame, people: str, fields: list[str], *extra: str) -> DataFrame:
-    rows = facts.select("fetch_id", *extra, F.posexplode(people).alias("pos", "p"))
+    facts = facts.select("fetch_id", *extra, computed_once(F.col(people)).alias("_people"))
+    rows = facts.select("fetch_id", *extra, F.posexplode("_people").alias("pos", "p"))
     return rows.select(
         "fetch_id", F.col("pos").cast("bigint").alias("pos"), *[F.col(f"p.{f}").alias(f) for f in fields], *extra
     )
@@ -329,7 +340,7 @@ def with_tier(facts: DataFrame) -> DataFrame:
         else:
             tier, people = tier.when(F.size(arr) > 0, F.lit(name)), people.when(F.size(arr) > 0, arr)
     people = people.otherwise(F.array().cast(PEOPLE_TYPE))
-    return staged.select("fetch_id", "url", "text", "errors", tier.alias("tier"), people.alias("people"))
+    return staged.select("fetch_id", "url", "text", "errors", tier.alias("tier"), computed_once(people).alias("people"))
 
 
 def extract_people(facts: DataFrame, keep_url: bool = False) -> DataFrame:

@@ -22,6 +22,7 @@ TABLES = (
     "event_picks",
     "crawled_pages",
     "export_history",
+    "source_pages",
 )
 
 

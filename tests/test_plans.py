@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from contactflow.operators import contacts, matching, reports, speakers
+from contactflow.operators import contacts, matching, pages, reports, speakers
 
 
 def _plan(df):
@@ -84,3 +84,10 @@ def test_pages_are_parsed_at_most_once_per_plan(spark, data_dir, name):
     df = jobs[name](spark, os.path.join(data_dir, "sf0.001"))
     df.write.format("noop").mode("overwrite").save()
     assert _plan(df).count("MapInArrow") <= 1
+
+
+@pytest.mark.parametrize("job", [pages.extract_people_job, pages.markdown_people_job])
+def test_no_filter_repeats_the_extraction_rules(spark, data_dir, job):
+    plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert all(len(line) < 500 for line in filters)
