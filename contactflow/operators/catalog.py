@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contactflow import tables
 from contactflow.functions import dates as D
@@ -193,6 +194,9 @@ def dedupe_catalog(events: DataFrame) -> DataFrame:
     return best.select("_row.snapshot_id", "_row.position", "_row.name", "_row.date", "n_snapshots")
 
 
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"  # of written snapshots, to the microsecond
+
+
 def write_catalog(events: DataFrame) -> DataFrame:
     """Snapshot envelopes: prompt, mode, time and the events in position order.
 
@@ -224,7 +228,12 @@ def write_catalog_files(envelopes: DataFrame, path: str) -> None:
 
     ``path`` must not exist yet; nothing already there is replaced.
     """
-    envelopes.write.json(path)
+    envelopes.write.option("timestampFormat", TIME_FORMAT).json(path)
+
+
+def read_catalog_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Snapshot envelopes written by ``write_catalog_files``."""
+    return spark.read.option("timestampFormat", TIME_FORMAT).schema(schema).json(path)
 
 
 def select_events(picks: DataFrame, events: DataFrame) -> DataFrame:
@@ -328,7 +337,7 @@ def parse_event_dates(events: DataFrame) -> DataFrame:
     return parsed.select("snapshot_id", "position", "start_date", "end_date", "precision")
 
 
-def _base_text(events: DataFrame) -> Column:
+def _base_text() -> Column:
     return F.lower(
         F.concat_ws(
             " ",
@@ -364,7 +373,7 @@ def filter_catalog(
     it; events whose date does not parse are kept and flagged.
     """
     events = D.add_event_dates(events)
-    base = _base_text(events)
+    base = _base_text()
     sector_text = F.when(F.col("sector").isNull(), base).otherwise(F.lower("sector"))
     audience_text = F.when(F.col("audience").isNull(), base).otherwise(F.lower("audience"))
     parsed = {"start_date": F.col("start_date"), "end_date": F.col("end_date")}
@@ -385,24 +394,50 @@ def filter_catalog(
     return events.filter(cond).select("snapshot_id", "position", "name", unparsed.alias("date_unparsed"))
 
 
+def _n_hits(keywords: Sequence[str]) -> Column:
+    """How many distinct keywords an event's text contains."""
+    base = _base_text()
+    ws = list(dict.fromkeys(w.lower() for w in keywords if w))
+    return F.size(F.filter(F.array(*[F.lit(w) for w in ws]), lambda w: F.contains(base, w))) if ws else F.lit(0)
+
+
 def shortlist_events(
     events: DataFrame, keywords: Sequence[str] = DEFAULT_SHORTLIST_KEYWORDS, n: int = 40
 ) -> DataFrame:
     """Per snapshot, the ``n`` events hitting the most keywords, earlier first on ties."""
-    base = _base_text(events)
-    ws = list(dict.fromkeys(w.lower() for w in keywords if w))
-    hits = (
-        F.size(F.filter(F.array(*[F.lit(w) for w in ws]), lambda w: F.contains(base, w)))
-        if ws
-        else F.lit(0)
-    )
     w = Window.partitionBy("snapshot_id").orderBy(F.col("hits").desc(), F.col("position"))
-    ranked = events.select("snapshot_id", "position", hits.cast("int").alias("hits")).withColumn(
+    ranked = events.select("snapshot_id", "position", _n_hits(keywords).cast("int").alias("hits")).withColumn(
         "rank", F.row_number().over(w).cast("int")
     )
     return ranked.filter(F.col("rank") <= n).select("snapshot_id", "position", "rank", "hits")
 
 
+# What the organisers' search for events to crawl asks for.
+SEARCH_BRIEF = {
+    "types": ("conference", "summit", "forum", "symposium"),
+    "sectors": (
+        "private equity", "venture capital", "institutional investing", "asset management",
+        "hedge funds", "capital markets", "family offices / LPs",
+    ),
+    "audiences": ("institutional investors", "LPs and GPs", "allocators", "fund managers"),
+    "month_window": ("2026-09", "2027-06"),
+    "excluded": ("webinar", "virtual only", "crypto retail", "job fair"),
+    "require_website": True,
+}
+SEARCH_TOPICS = ("fundraising", "deal sourcing", "private markets", "alternatives")
+
+
+def discovery_shortlist(events: DataFrame, brief: dict = SEARCH_BRIEF, topics: Sequence[str] = SEARCH_TOPICS, n: int = 40) -> DataFrame:
+    """The ``n`` best distinct events of all catalogs that meet a search brief, by topics mentioned, newest first."""
+    at = ["snapshot_id", "position"]
+    passing = events.join(filter_catalog(events, **brief).select(*at), at, "left_semi")
+    best = passing.join(dedupe_catalog(passing).select(*at), at, "left_semi")
+    best = best.withColumns({"hits": _n_hits(topics), "website": strip_trailing_slashes("website_url")})
+    order = [F.desc("hits"), F.desc("discovered_at"), *at]
+    ranked = best.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))  # n rows
+    return ranked.select(*at, "rank", "hits", "name", "date", "website")
+
+
 # Stored search replies ---------------------------------------------------------
 
 
@@ -495,7 +530,15 @@ def dedupe_catalog_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    return write_catalog(_events(spark, root))
+    """Write all catalogs as JSON documents; return the envelopes read back."""
+    envelopes = write_catalog(_events(spark, root))
+    path = tables.scratch_dir(spark, "catalogs")
+    write_catalog_files(envelopes, path)
+    return read_catalog_files(spark, path, envelopes.schema)
+
+
+def discovery_shortlist_job(spark: SparkSession, root: str) -> DataFrame:
+    return discovery_shortlist(_events(spark, root))
 
 
 def select_events_job(spark: SparkSession, root: str) -> DataFrame:
@@ -527,7 +570,10 @@ def parse_responses_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def discover_catalog_job(spark: SparkSession, root: str) -> DataFrame:
-    return discover_catalog(tables.load(spark, root, "discovery_responses"))
+    """Write a snapshot for each parsed reply and the errors of the others; return the events."""
+    responses = tables.load(spark, root, "discovery_responses")
+    write_discovered_snapshots(responses, tables.scratch_dir(spark, "discovered"))
+    return discover_catalog(responses)
 
 
 # DuckDB SQL stating what each job returns, compared with the job in tests ----

@@ -115,14 +115,19 @@ def stage_funnel(
     return joined.select("run_id", F.inline(steps))
 
 
-def cap_per_company(enriched: DataFrame, n: int) -> DataFrame:
+def first_per_company(enriched: DataFrame, n: int) -> DataFrame:
     """First ``n`` rows per run and normalised company; blank companies uncapped."""
-    rows = enriched.select("run_id", "ord", "company_name").withColumn("_co", T.norm("company_name"))
+    rows = enriched.withColumn("_co", T.norm("company_name"))
     blank = rows.filter(F.col("_co") == "")
     named = cap_first_n(rows.filter(F.col("_co") != ""), ["run_id", "_co"], n)
     return named.unionByName(blank).drop("_co")
 
 
+def cap_per_company(enriched: DataFrame, n: int) -> DataFrame:
+    """``run_id, ord, company_name`` of the first ``n`` rows per run and company."""
+    return first_per_company(enriched.select("run_id", "ord", "company_name"), n)
+
+
 def email_key(c: str = "email") -> F.Column:
     """Email as a suppression key: stripped of Unicode whitespace, lowercased."""
     return F.lower(T.strip(c))
@@ -287,7 +292,8 @@ def to_contacts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_contacts_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_contacts(_enriched(spark, root))
+    """Write the clean lists as a stage table and return it."""
+    return tables.stage_table(clean_contacts(_enriched(spark, root)), "clean")
 
 
 def stage_funnel_job(spark: SparkSession, root: str) -> DataFrame:
@@ -314,9 +320,11 @@ def contact_master_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_contact_master_job(spark: SparkSession, root: str) -> DataFrame:
-    return merge_contact_master(
-        clean_contacts(_enriched(spark, root)), tables.load(spark, root, "stage_runs")
+    """Merge the clean lists of all runs into a new persistent master table and return its rows."""
+    master = upsert_contact_master(
+        clean_contacts(_enriched(spark, root)), tables.load(spark, root, "stage_runs"), tables.scratch_dir(spark, "contact-master")
     )
+    return master_view(master).na.fill("", list(MASTER_VALUES))
 
 
 # DuckDB SQL stating what each job returns, compared with the job in tests ----

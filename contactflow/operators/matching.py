@@ -178,28 +178,49 @@ def enrich_speakers(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
     )
 
 
-def resolve_domains(speaker_rows: DataFrame, org_domains: DataFrame) -> DataFrame:
-    """Company domain per distinct speaker row, ``""`` on a miss.
-
-    Organisations are reduced to one domain per normalised name (smallest
-    ``org_id`` with a non-blank domain) before the join.
-    """
-    speakers = distinct_rows(speaker_rows.select("run_id", "ord", "company_name")).withColumn(
-        "_key", T.norm("company_name")
-    )
-    orgs = (
+def company_domains(org_domains: DataFrame) -> DataFrame:
+    """One ``domain`` per normalised company name (``_key``): that of the smallest ``org_id`` with one."""
+    return (
         org_domains.filter(~T.is_blank("primary_domain"))
         .select(T.norm("name").alias("_key"), "org_id", "primary_domain")
         .filter(F.col("_key") != "")
         .groupBy("_key")
         .agg(F.min_by("primary_domain", "org_id").alias("domain"))
     )
-    joined = speakers.join(orgs, "_key", "left")
-    return joined.select(
-        "run_id",
-        "ord",
-        F.when(F.col("_key") == "", F.lit("")).otherwise(T.nz("domain")).alias("domain"),
-    )
+
+
+def resolve_domains(speaker_rows: DataFrame, org_domains: DataFrame) -> DataFrame:
+    """Company domain per distinct speaker row, ``""`` on a miss.
+
+    Rows without a company keep out of the join, as they would all share one key.
+    """
+    speakers = distinct_rows(speaker_rows.select("run_id", "ord", "company_name")).withColumn("_key", T.norm("company_name"))
+    named = speakers.filter(F.col("_key") != "").join(company_domains(org_domains), "_key", "left")
+    blank = speakers.filter(F.col("_key") == "").withColumn("domain", F.lit(""))
+    return named.unionByName(blank, allowMissingColumns=True).select("run_id", "ord", T.nz("domain").alias("domain"))
+
+
+PROFILE_ID = r"(?iU)linkedin\.com/in/([^/?#\s]*)"
+
+
+def verify_matches(speaker_rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each speaker's name match checked against the speaker's own profile link.
+
+    ``verdict`` is ``confirmed`` if the matched person has the speaker's
+    profile, ``namesake`` if someone else has it, and ``missed`` if the name
+    matched nobody. Speakers whose profile the directory does not hold are left out.
+    """
+    profile = lambda link: F.lower(F.regexp_extract(T.nz(link), PROFILE_ID, 1))
+    speakers = distinct_rows(speaker_rows.select("run_id", "ord", profile("speaker_linkedin").alias("profile"))).where("profile != ''")
+    people = directory.select("person_id", profile("linkedin_url").alias("profile")).where("profile != ''")
+    owners = people.groupBy("profile").agg(F.min("person_id").alias("first_id"))
+    held = people.select(F.col("person_id").alias("name_person_id"), F.col("profile").alias("own"))
+    matched = match_people(speaker_rows, directory).select("run_id", "ord", F.col("person_id").alias("name_person_id"))
+    found = speakers.join(owners, "profile").join(matched.join(held, "name_person_id", "left"), ["run_id", "ord"], "left")
+    link_id = F.when(F.col("own") == F.col("profile"), F.col("name_person_id")).otherwise(F.col("first_id"))
+    name_id = F.col("name_person_id")
+    verdict = F.when(name_id.isNull(), "missed").when(name_id == link_id, "confirmed").otherwise("namesake")
+    return found.select("run_id", "ord", "name_person_id", link_id.alias("link_person_id"), verdict.alias("verdict"))
 
 
 def ambiguous_directory_names(directory: DataFrame) -> DataFrame:
@@ -274,7 +295,8 @@ def enrich_matches_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_speakers_job(spark: SparkSession, root: str) -> DataFrame:
-    return enrich_speakers(*_inputs(spark, root))
+    """Write the enriched runs as a stage table and return it."""
+    return tables.stage_table(enrich_speakers(*_inputs(spark, root)), "enriched")
 
 
 def resolve_domains_job(spark: SparkSession, root: str) -> DataFrame:
@@ -283,6 +305,10 @@ def resolve_domains_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def verify_matches_job(spark: SparkSession, root: str) -> DataFrame:
+    return verify_matches(*_inputs(spark, root))
+
+
 def ambiguous_directory_names_job(spark: SparkSession, root: str) -> DataFrame:
     return ambiguous_directory_names(tables.load(spark, root, "directory_people"))
 
@@ -380,6 +406,20 @@ FROM {_SPEAKER_KEYS} s LEFT JOIN {_MATCHES} m USING (run_id, ord)
 WHERE s.event_name IS NOT NULL GROUP BY s.event_name
 """
 
+PROFILE_CHECKS_SQL = f"""
+WITH p AS (
+  SELECT person_id, lower(regexp_extract({Q.nz('linkedin_url')}, '(?i)linkedin\\.com/in/([^/?#\\s]*)', 1)) AS profile FROM directory_people),
+s AS (
+  SELECT run_id, ord, lower(regexp_extract({Q.nz('speaker_linkedin')}, '(?i)linkedin\\.com/in/([^/?#\\s]*)', 1)) AS profile
+  FROM {Q.DISTINCT_SPEAKERS}),
+l AS (
+  SELECT s.run_id, s.ord, m.person_id AS by_name,
+    coalesce(min(CASE WHEN p.person_id = m.person_id THEN p.person_id END), min(p.person_id)) AS by_link
+  FROM s JOIN p USING (profile) LEFT JOIN {_MATCHES} m ON m.run_id = s.run_id AND m.ord = s.ord
+  WHERE profile <> '' GROUP BY ALL)
+SELECT *, CASE WHEN by_name IS NULL THEN 'missed' WHEN by_name = by_link THEN 'confirmed' ELSE 'namesake' END FROM l
+"""
+
 SQL_CASES = [
     (match_people_job, SPEAKER_DIRECTORY_MATCHES_SQL),
     (flatten_directory_job, FLAT_DIRECTORY_SQL),
@@ -389,4 +429,5 @@ SQL_CASES = [
     (resolve_domains_job, COMPANY_DOMAINS_SQL),
     (ambiguous_directory_names_job, SHARED_DIRECTORY_NAMES_SQL),
     (match_rate_by_event_job, MATCH_RATE_SQL),
+    (verify_matches_job, PROFILE_CHECKS_SQL),
 ]

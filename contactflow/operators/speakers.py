@@ -247,6 +247,8 @@ def quarantined_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_speaker_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantined rows as a table of their own; return every row's verdict."""
+    tables.stage_table(quarantined_rows(_speakers(spark, root)), "quarantined-speakers")
     return validate_speaker_rows(_speakers(spark, root))
 
 

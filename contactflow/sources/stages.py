@@ -1,36 +1,14 @@
-"""Stage files: each staged run exported as one CSV file named after the run.
-
-Rows of a run are brought to one task (a single file has a single writer) and
-sorted by ``ord`` there; the writer starts a new file for each ``file_name``
-value, so every run becomes one CSV with the stage header. Each export is a
-new version folder; readers take the newest, so re-running replaces the
-export without deleting anything.
-"""
+"""Stage files: each staged run exported as one CSV file named after the run, with the stage's header."""
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow import tables
 from contactflow.operators.keep import distinct_rows
 from contactflow.schemas import SPEAKER_COLUMNS
-
-# CSV dialect of stage files: double-quote quoting with doubled quotes, cells
-# written as they are (no trimming), null and empty both as an empty cell.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
+from contactflow.sources.files import CSV_OPTIONS, write_csv_files
 
 
 def speaker_stage_rows(stage_runs: DataFrame, speaker_rows: DataFrame) -> DataFrame:
@@ -41,40 +19,25 @@ def speaker_stage_rows(stage_runs: DataFrame, speaker_rows: DataFrame) -> DataFr
 
 
 def write_stage_files(stage_rows: DataFrame, path: str) -> DataFrame:
-    """Write one CSV per ``file_name`` under a new version folder of ``path``.
+    """Write each run to ``path/<file_name>``, replacing an earlier export of the run.
 
-    Files land in ``path/v=<version>/file_name=<name>/``. Each call writes a
-    new version and deletes nothing; ``read_stage_files`` reads the newest
-    version, so re-running replaces the previous export for every reader.
-    Returns ``run_id, file_name, n_lines``.
+    Returns ``run_id, file_name, n_lines``, counted from the files.
     """
-    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    ordered = stage_rows.repartition("file_name").sortWithinPartitions("file_name", "ord")
-    (
-        ordered.select(*SPEAKER_COLUMNS, "file_name")
-        .write.options(**CSV_OPTIONS)
-        .partitionBy("file_name")
-        .csv(f"{path.rstrip('/')}/v={version}")
-    )
-    return stage_rows.groupBy("run_id", "file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    write_csv_files(stage_rows, path, "file_name", ["ord"], SPEAKER_COLUMNS)
+    names = stage_rows.select("run_id", "file_name").distinct()
+    counts = read_stage_files(stage_rows.sparkSession, path).groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines"))
+    return names.join(counts, "file_name").select("run_id", "file_name", "n_lines")
 
 
 def read_stage_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest version of the stage files: the 14 speaker columns and ``file_name``.
+    """The 14 speaker columns of all stage files, and each row's ``file_name``.
 
     ``multiLine`` keeps quoted line breaks inside their cell; the header of
     each file names its columns.
     """
-    schema = ", ".join(f"{c} string" for c in SPEAKER_COLUMNS) + ", file_name string, v string"
-    rows = (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
-    newest = rows.agg(F.max("v").alias("v"))
-    return rows.join(F.broadcast(newest), "v", "left_semi").drop("v")
+    schema = ", ".join(f"{c} string" for c in SPEAKER_COLUMNS)
+    rows = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(path)
+    return rows.select("*", F.col("_metadata.file_name").alias("file_name"))
 
 
 def write_stage_job(spark: SparkSession, root: str) -> DataFrame:

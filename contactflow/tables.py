@@ -67,6 +67,17 @@ def checkpoint_base(spark: SparkSession) -> str:
     return base
 
 
+def stage_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table of its own and return the rows read back.
+
+    The table lies under ``path``, or in a fresh folder of the session's shared
+    checkpoint folder; an existing table is an error, never replaced.
+    """
+    place = f"{path.rstrip('/')}/{name}" if path else scratch_dir(df.sparkSession, name)
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a reliable checkpoint and return the checkpointed frame.
 

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from contactflow import tables
 from contactflow.operators import contacts, matching, pages, reports, speakers
 
 
@@ -13,12 +14,20 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def clean_contacts(spark, root):
+    return contacts.clean_contacts(tables.load(spark, root, "enriched_contacts"))
+
+
+def enrich_speakers(spark, root):
+    return matching.enrich_speakers(tables.load(spark, root, "speaker_rows"), tables.load(spark, root, "directory_people"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        contacts.clean_contacts_job,
+        clean_contacts,
         contacts.stage_funnel_job,
-        matching.enrich_speakers_job,
+        enrich_speakers,
         matching.match_rate_by_event_job,
         speakers.dedupe_event_job,
         reports.top_companies_per_event_job,

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from contactflow.operators import build, catalog, contacts, matching, reports, speakers
+from contactflow.operators import build, catalog, contacts, matching, progress, reports, speakers
+from contactflow.plans import outreach
 from contactflow.streaming import incremental
 from tests.compare import diff, duck_rows, spark_rows
 from tests.conftest import register_views
@@ -31,6 +32,8 @@ CASES += matching.SQL_CASES
 CASES += reports.SQL_CASES
 CASES += catalog.SQL_CASES
 CASES += build.SQL_CASES
+CASES += outreach.SQL_CASES
+CASES += progress.SQL_CASES
 CASES += [
     (incremental.ingest_new_runs, incremental.CLEANED_ENRICHED_RUNS_SQL),
     (incremental.first_seen_contacts, incremental.EMAIL_KEY_COUNTS_SQL),
