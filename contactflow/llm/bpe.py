@@ -33,6 +33,7 @@ from contactflow.tables import load
 MAX_TRANSITIONS = 500_000  # a worker's table of transitions is emptied when full
 NEVER = 1 << 60
 WORDS = "word_bpe_49k.json"
+SLICE_BYTES = 2 << 20  # text encoded and decoded at once
 
 
 class Automaton:
@@ -178,7 +179,7 @@ def round_trip_report(spark: SparkSession, folder: str, tokenizer: str | None =
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         names = {i: str(i) for i in codec.labels}
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, SLICE_BYTES):
             flat, at = codec.pieces.ids(batch.column(1))
             ids_digests, text_digests = [], []
             for start, end in zip(at[:-1], at[1:]):
@@ -198,7 +199,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, folder: str, tokenize
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, SLICE_BYTES):
             flat, at = codec.pieces.ids(batch.column(1))
             ids = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat.astype(np.int32)))
             decoded = pa.array([codec.decode(flat[start:end].tolist()) for start, end in zip(at[:-1], at[1:])], pa.string())

@@ -65,7 +65,7 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     """``vec_id`` and ``vector`` of rows with an id and a finite vector that is not zero."""
     rows = vectors.select(F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return rows.where("vec_id is not null and size(vector) > 1").where(sound & F.exists("vector", lambda x: x != 0))
+    return rows.where("vec_id is not null and size(vector) > 0").where(sound & F.exists("vector", lambda x: x != 0))
 
 
 def _unit(column: pd.Series) -> np.ndarray:

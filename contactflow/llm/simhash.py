@@ -98,10 +98,10 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without near-duplicates: of each group, the row with the smallest ``doc_id`` stays.
 
-    Rows that share that ``doc_id`` count as copies and one of them stays. Rows
-    without a ``doc_id`` cannot be told apart from each other and all stay.
+    Of rows that share that ``doc_id``, one of each text stays. Rows without a
+    ``doc_id`` cannot be told apart from each other and all stay.
     """
     groups = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("kept_id"))
-    known = rows.join(groups, "kept_id", "left_semi").dropDuplicates(["kept_id"])
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("kept_id"), F.xxhash64("text").alias("kept_text"))
+    known = rows.join(groups, "kept_id", "left_semi").dropDuplicates(["kept_id", "kept_text"])
     return known.unionByName(rows.where("kept_id is null")).select("doc.*")

@@ -38,3 +38,5 @@ def test_few_and_no_rows(spark):
     assert nearest(spark.createDataFrame([], schema), "vec_id = 0").collect() == []
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], schema)
     assert [(r.vec_id, r["rank"]) for r in nearest(two, "vec_id = 0").collect()] == [(1, 1)]
+    line = spark.createDataFrame([(0, [2.0]), (1, [-1.0]), (2, [0.5])], schema)
+    assert [(r.vec_id, r.score) for r in nearest(line, "vec_id = 0").orderBy("rank").collect()] == [(2, 1.0), (1, -1.0)]
