@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,35 +28,35 @@ SHARD_IDS = 1 << 20  # a shard ends with the document that reaches this many ids
 BUCKETS = 1 << 18
 
 
-def compress(ids: np.ndarray, first: int, per_round: int = 4096, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, first: int, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules (two columns) of a sequence of ids below ``first``; rule ``n`` is symbol ``first + n``.
 
-    Each round counts all neighbouring pairs and replaces the most frequent
-    ones; overlapping pairs are taken from the left. It ends when no pair
-    occurs ``least`` times.
+    Each round counts all neighbouring pairs and replaces those that occur
+    ``least`` times; overlapping pairs are taken from the left. It ends when
+    there are none.
     """
-    symbols, rules = ids.astype(np.int64), []
+    symbols, rules, made = ids.astype(np.uint32), [], 0
     while len(symbols) > 1:
-        keys = (symbols[:-1] << 32) | symbols[1:]
-        slots = (symbols[:-1] * 40503 + symbols[1:] * 9973) & (BUCKETS - 1)
-        often = np.bincount(slots, minlength=BUCKETS) >= least
-        pairs, counts = np.unique(keys[often[slots]], return_counts=True)
-        order = np.lexsort((pairs, -counts))[:per_round]
-        chosen = np.sort(pairs[order[counts[order] >= least]])
-        if not len(chosen):
+        slots = (symbols[:-1] * np.uint32(40503) + symbols[1:] * np.uint32(9973)) & np.uint32(BUCKETS - 1)
+        at = np.flatnonzero((np.bincount(slots, minlength=BUCKETS) >= least)[slots])  # others are too rare
+        coded = pa.array((symbols[at].astype(np.int64) << 32) | symbols[at + 1]).dictionary_encode()
+        pairs, pair = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        counts = np.bincount(pair, minlength=len(pairs))
+        order = np.flatnonzero(counts >= least)
+        if not len(order):
             break
-        marked = np.zeros(BUCKETS, bool)
-        marked[((chosen >> 32) * 40503 + (chosen & 0xFFFFFFFF) * 9973) & (BUCKETS - 1)] = True
-        at = np.flatnonzero(marked[slots])
-        rule = np.searchsorted(chosen, keys[at])
-        hit = chosen[np.minimum(rule, len(chosen) - 1)] == keys[at]
-        at, rule = at[hit], rule[hit]
+        rule = np.full(len(pairs), -1)
+        rule[order] = np.arange(len(order))
+        rule = rule[pair]
+        at, rule = at[rule >= 0], rule[rule >= 0]
         starts = np.flatnonzero(np.diff(at, prepend=-2) != 1)  # of runs of overlapping pairs
         even = (np.arange(len(at)) - np.repeat(starts, np.diff(starts, append=len(at)))) % 2 == 0
         at, rule = at[even], rule[even]
-        symbols[at] = first + sum(map(len, rules)) + rule
-        symbols = np.delete(symbols, at + 1)
-        rules.append(np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1))
+        symbols[at] = first + made + rule
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols, made = symbols[kept], made + len(order)
+        rules.append(np.stack([pairs[order] >> 32, pairs[order] & 0xFFFFFFFF], axis=1))
     return symbols.astype("<u4"), np.concatenate(rules).astype("<u4") if rules else np.zeros((0, 2), "<u4")
 
 
@@ -68,16 +69,22 @@ def lengths(rules: np.ndarray, first: int) -> np.ndarray:
     return out
 
 
+@lru_cache(2)
+def _single(first: int) -> list[bytes]:
+    """Each id below ``first`` as the files hold it."""
+    return [i.to_bytes(4, "little") for i in range(first)]
+
+
 def expand(symbols: np.ndarray, rules: np.ndarray, first: int) -> np.ndarray:
-    """The ids that symbols stand for."""
-    symbols = symbols.astype(np.int64)
-    while (inner := symbols >= first).any():
-        at = np.cumsum(1 + inner) - 1 - inner
-        out = np.empty(len(symbols) + int(inner.sum()), np.int64)
-        out[at] = np.where(inner, rules[np.where(inner, symbols - first, 0), 0] if len(rules) else 0, symbols)
-        out[at[inner] + 1] = rules[symbols[inner] - first, 1]
-        symbols = out
-    return symbols.astype("<u4")
+    """The ids that symbols stand for.
+
+    Every rule stood for at least a few separate stretches of the shard when it
+    was made, so all rules together hold little more than the shard itself.
+    """
+    held = _single(first).copy()
+    for a, b in rules.tolist():
+        held.append(held[a] + held[b])
+    return np.frombuffer(b"".join(map(held.__getitem__, symbols.tolist())), "<u4")
 
 
 def read_range(symbols: np.ndarray, rules: np.ndarray, sizes: np.ndarray, first: int, start: int, count: int) -> np.ndarray:

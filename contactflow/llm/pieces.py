@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED = 400_000  # pieces that a worker keeps at most
-SLICE_BYTES = 8 << 20  # text that is cut at once; a longer text makes its own slice
+SLICE_BYTES = 2 << 20  # text that is cut at once; a longer text makes its own slice
 
 HIGH, LETTER, DIGIT, BLANK, SPACE, OTHER = range(6)
 KIND = np.full(256, HIGH, np.uint8)
@@ -107,13 +107,14 @@ class PieceEncoder:
         buffers = [None, pa.py_buffer(np.append(first, len(data))), pa.py_buffer(np.ascontiguousarray(data))]
         coded = pa.Array.from_buffers(pa.large_binary(), len(first), buffers).dictionary_encode()
         known = self._look_up(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        sizes = np.fromiter(map(len, known), np.int32, len(known)) >> 2
         flat = np.frombuffer(b"".join(known), np.uint32)
         piece = coded.indices.to_numpy()
         count = sizes[piece]
-        ends = np.append(0, np.cumsum(count))
-        source = np.repeat((np.cumsum(sizes) - sizes)[piece] - ends[:-1], count)
-        source += np.arange(len(source))
+        ends = np.append(0, np.cumsum(count, dtype=np.int64))
+        begin = np.cumsum(sizes, dtype=np.int32) - sizes
+        source = np.repeat(begin[piece] - ends[:-1].astype(np.int32), count)
+        source += np.arange(len(source), dtype=np.int32)
         return flat[source], ends[np.searchsorted(first, at)]
 
 
