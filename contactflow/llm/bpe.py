@@ -30,9 +30,11 @@ from tokenizers import Tokenizer
 from contactflow.llm.pieces import PLAIN, PieceEncoder, read_tokenizer, slices
 from contactflow.tables import load
 
-MAX_TRANSITIONS = 500_000  # a worker's table of transitions is emptied when full
+MAX_TRANSITIONS = 300_000  # a worker's table of transitions is emptied when full
+REMEMBERED = 150_000  # pieces that a worker keeps at most
 NEVER = 1 << 60
 WORDS = "word_bpe_49k.json"
+SLICE_BYTES = 1 << 20  # text encoded and decoded at once
 
 
 class Automaton:
@@ -137,7 +139,7 @@ class Codec:
         self.normalizer, self.splitter, self.decoder = rules.normalizer, rules.pre_tokenizer, rules.decoder
         # a vocabulary that lower-cases and splits words as usual needs its rules only for unusual pieces
         self.direct = [self._by_rules(w) for w in (b"Ab", b" aB")] == [self.automaton.encode("ab")] * 2
-        self.pieces = PieceEncoder(lambda pieces: list(map(self._piece, pieces)), list(self.special))
+        self.pieces = PieceEncoder(lambda pieces: list(map(self._piece, pieces)), list(self.special), REMEMBERED)
 
     def _piece(self, piece: bytes) -> list[int]:
         if self.direct and PLAIN.fullmatch(piece):
@@ -178,7 +180,7 @@ def round_trip_report(spark: SparkSession, folder: str, tokenizer: str | None =
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         names = {i: str(i) for i in codec.labels}
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, SLICE_BYTES):
             flat, at = codec.pieces.ids(batch.column(1))
             ids_digests, text_digests = [], []
             for start, end in zip(at[:-1], at[1:]):
@@ -198,7 +200,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, folder: str, tokenize
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
-        for batch in slices(batches, 1):
+        for batch in slices(batches, 1, SLICE_BYTES):
             flat, at = codec.pieces.ids(batch.column(1))
             ids = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(flat.astype(np.int32)))
             decoded = pa.array([codec.decode(flat[start:end].tolist()) for start, end in zip(at[:-1], at[1:])], pa.string())
