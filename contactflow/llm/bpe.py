@@ -30,8 +30,8 @@ from tokenizers import Tokenizer
 from contactflow.llm.pieces import PLAIN, PieceEncoder, read_tokenizer, slices
 from contactflow.tables import load
 
-MAX_TRANSITIONS = 300_000  # a worker's table of transitions is emptied when full
-REMEMBERED = 150_000  # pieces that a worker keeps at most
+MAX_TRANSITIONS = 500_000  # a worker's table of transitions is emptied when full
+REMEMBERED = 250_000  # pieces that a worker keeps at most
 NEVER = 1 << 60
 WORDS = "word_bpe_49k.json"
 SLICE_BYTES = 1 << 20  # text encoded and decoded at once
