@@ -6,6 +6,10 @@ deleting up to ``k`` characters from each, so both sides emit these shortened
 forms and meet on company and form. The number of forms grows with the square
 of the length; long names instead share one of ``k + 1`` pieces, shifted by at
 most ``k`` characters. Every pair that meets is then measured.
+
+A name has about a hundred forms, so these travel as two numbers, a hash of the
+form and one of the name, and both sides are shuffled: the size of the tables
+does not tell how large the forms become. The names join the pairs afterwards.
 """
 
 from __future__ import annotations
@@ -51,14 +55,18 @@ def pieces(name: Column, k: int, searching: bool) -> Column:
     return F.array_compact(F.array_distinct(F.flatten(F.flatten(every))))
 
 
-def _forms(people: DataFrame, k: int, searching: bool) -> DataFrame:
-    """``people`` once for each form of their name, as a hash with the company's."""
+def _name_id() -> Column:
+    return F.xxhash64("website", "name_key")
+
+
+def _forms(people: DataFrame, k: int, searching: bool, name_id: str) -> DataFrame:
+    """The id of each name of a company, once for each form of the name, as a hash with the company's."""
     size, none = F.length("name_key"), F.array().cast("array<string>")
     # names up to k apart differ in length by at most k, so both kinds overlap there
     short = F.when(size <= LONG_NAME + k, shortened(F.col("name_key"), k)).otherwise(none)
     long = F.when(size >= LONG_NAME, pieces(F.col("name_key"), k, searching)).otherwise(none)
-    rows = people.withColumn("_form", F.explode(F.concat(short, long)))
-    return rows.withColumn("_form", F.xxhash64("website", "_form"))
+    rows = people.select("website", _name_id().alias(name_id), F.explode(F.concat(short, long)).alias("_form"))
+    return rows.select(name_id, F.xxhash64("website", "_form").alias("_form"))
 
 
 def near_match_people(speaker_rows: DataFrame, directory: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -78,8 +86,11 @@ def near_match_people(speaker_rows: DataFrame, directory: DataFrame, max_distanc
     asked = missed.select("website", "name_key").distinct()
     people = directory.select("person_id", name_key("first_name", "last_name").alias("name_key"), T.guess_website("organization.name").alias("website"))
     people = people.where("name_key != '' and website != ''").groupBy("website", "name_key").agg(F.min("person_id").alias("person_id"))
-    known = _forms(people, max_distance, False).select("_form", F.col("website").alias("_website"), F.col("name_key").alias("_name"), "person_id")
-    pairs = _forms(asked, max_distance, True).join(known, "_form").where("website = _website")
+    known = _forms(people, max_distance, False, "_known")
+    met = _forms(asked, max_distance, True, "_asked").join(known.hint("merge"), "_form").select("_asked", "_known").distinct()
+    # names that share an id by chance meet here too and are told apart by the comparison
+    named = people.select(_name_id().alias("_known"), F.col("website").alias("_website"), F.col("name_key").alias("_name"), "person_id")
+    pairs = asked.withColumn("_asked", _name_id()).join(met, "_asked").join(named, "_known").where("website = _website")
     distance = F.levenshtein("name_key", "_name", max_distance)
     best = pairs.select("website", "name_key", F.struct(distance.alias("distance"), "person_id").alias("found")).where("found.distance >= 0")
     best = best.groupBy("website", "name_key").agg(F.min("found").alias("found"))

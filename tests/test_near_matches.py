@@ -67,3 +67,10 @@ def test_tables(spark, data_dir, folder):
     inputs = tables.load(spark, root, "speaker_rows"), tables.load(spark, root, "directory_people")
     got = near_match_people(*inputs).collect()
     assert {tuple(r) for r in got} == every_pair(*inputs, 2) and len(got) == len({(r.run_id, r.ord) for r in got})
+
+
+def test_forms_of_names_are_never_broadcast(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    found = near_match_people(tables.load(spark, root, "speaker_rows"), tables.load(spark, root, "directory_people"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_form#" in plan and "BroadcastHashJoin [_form#" not in plan
