@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,9 @@ CSV_OPTIONS = {
 }
 
 
+MOVES_AT_ONCE = 32  # files put in place side by side
+
+
 def file_name_of(text: F.Column | str) -> F.Column:
     """A CSV file name of its own for each text: percent-encoded, long ones shortened and told apart by a digest."""
     encoded = F.url_encode(text)
@@ -45,15 +49,22 @@ def write_csv_files(rows: DataFrame, path: str, name: str, order: Sequence[str],
     fresh = hadoop.Path(target, f"_new-{uuid.uuid4().hex}")
     lines = rows.select(F.col(name).alias("_file"), *columns, *[F.col(o).alias(f"_by_{o}") for o in order])
     lines = lines.repartition("_file").sortWithinPartitions("_file", *[f"_by_{o}" for o in order])
-    lines.select("_file", *columns).write.options(**CSV_OPTIONS).partitionBy("_file").csv(fresh.toString())
+    # each task hands over its own files; nobody reads the new folder before all are done
+    writer = lines.select("_file", *columns).write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.options(**CSV_OPTIONS).partitionBy("_file").csv(fresh.toString())
     files = target.getFileSystem(conf)
     context = hadoop.FileContext.getFileContext(files.makeQualified(target).toUri(), conf)
     replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     replace[0] = hadoop.Options.Rename.OVERWRITE
-    for folder in files.listStatus(fresh):
+
+    def put_in_place(folder) -> None:
         value = unquote(folder.getPath().getName().partition("=")[2])
         for part in files.listStatus(folder.getPath()) if folder.isDirectory() else ():
             if part.getPath().getName().startswith("part-"):
                 place = hadoop.Path(target, hadoop.Path(None, None, value))
-                context.rename(files.makeQualified(part.getPath()), files.makeQualified(place), replace)
+                if files.exists(place) or not files.rename(part.getPath(), place):
+                    context.rename(files.makeQualified(part.getPath()), files.makeQualified(place), replace)
+
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(put_in_place, files.listStatus(fresh)))
     files.delete(fresh, True)  # made above

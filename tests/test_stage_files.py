@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from contactflow import tables
 from contactflow.operators.keep import nulls_to_empty
 from contactflow.schemas import SPEAKER_COLUMNS
+from contactflow.sources import files
 from contactflow.sources.files import file_name_of, write_csv_files
 from contactflow.sources.stages import read_stage_files, speaker_stage_rows, write_stage_files
 
@@ -49,3 +52,13 @@ def test_each_text_has_its_own_file_name(spark):
     texts = ["a/b", "a b", "é" * 300, "é" * 299, "..", ""]
     got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(file_name_of("t")).collect()]
     assert len(set(got)) == len(texts) and all("/" not in n and len(n) <= 160 for n in got)
+
+
+def test_files_are_put_in_place_side_by_side(spark, tmp_path, monkeypatch):
+    movers = set()
+    monkeypatch.setattr(files, "unquote", lambda text: movers.add(threading.current_thread()) or unquote(text))
+    rows = spark.range(40).selectExpr("id || '.csv' name", "id at", "id || '' cell")
+    for _ in range(2):  # new files, then replaced ones
+        write_csv_files(rows, str(tmp_path), "name", ["at"], ["cell"])
+        assert {p.name: p.read_text() for p in tmp_path.glob("*.csv")} == {f"{i}.csv": f"cell\n{i}\n" for i in range(40)}
+    assert len(movers) > 1 and threading.main_thread() not in movers
