@@ -73,9 +73,12 @@ def clean_new_runs(
     """Clean every enriched run that arrives on ``stream`` into ``out_path``.
 
     Rows of runs whose ``stage_runs`` entry says ``enriched`` are staged by
-    (run, batch); the runs touched by a batch are then cleaned from all their
-    staged rows and their output partitions replaced. A run split over several
-    batches is therefore cleaned whole, and a replayed batch changes nothing.
+    batch, and the output is partitioned by the batch that brought a run's
+    first rows, so the number of files follows the batches and not the runs.
+    A batch cleans its new runs. When it adds rows to an earlier run, it cleans
+    the runs of that run's partition again, from all their staged rows, and
+    replaces the partition. A run split over several batches is therefore
+    cleaned whole, and a replayed batch changes nothing.
     """
     enriched_runs = stage_runs.filter(F.col("stage") == "enriched").select("run_id").distinct()
 
@@ -85,12 +88,14 @@ def clean_new_runs(
         )
         if rows.isEmpty():
             return
-        _overwrite_partitions(rows, staging_path, ["run_id", "batch_id"])
-        spark = batch.sparkSession
-        touched = rows.select("run_id").distinct()
-        staged = spark.read.parquet(staging_path).join(touched, "run_id", "left_semi").drop("batch_id")
-        cleaned = contacts.clean_contacts(distinct_rows(staged), keywords, cap)
-        _overwrite_partitions(cleaned, out_path, ["run_id"])
+        _overwrite_partitions(rows, staging_path, ["batch_id"])
+        staged = batch.sparkSession.read.parquet(staging_path)
+        runs = staged.groupBy("run_id").agg(F.min("batch_id").alias("first_batch"), F.max("batch_id").alias("last_batch"))
+        touched = [r.first_batch for r in runs.where(F.col("last_batch") == batch_id).select("first_batch").distinct().collect()]
+        runs = runs.where(F.col("first_batch").isin(touched)).select("run_id", "first_batch")
+        whole = staged.where(F.col("batch_id") >= min(touched)).join(runs, "run_id", "left_semi").drop("batch_id")
+        cleaned = contacts.clean_contacts(distinct_rows(whole), keywords, cap)
+        _overwrite_partitions(cleaned.join(runs, "run_id"), out_path, ["first_batch"])
 
     _run(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
@@ -109,8 +114,7 @@ def ingest_new_runs(spark: SparkSession, root: str, work: str | None = None) ->
         f"{work}/checkpoint",
     )
     cleaned = _read_or_empty(spark, out, contacts.clean_contacts(spark.read.parquet(path).limit(0)))
-    # run_id comes back from partition folder names; restore its type.
-    return cleaned.select(F.col("run_id").cast("bigint").alias("run_id"), "ord", *CONTACT_COLUMNS)
+    return cleaned.select("run_id", "ord", *CONTACT_COLUMNS)
 
 
 def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:

@@ -96,3 +96,20 @@ def test_streamed_page_people_equal_batch_extraction(spark, data_dir):
 
     want = pages.extract_people(pages.page_facts(tables.load(spark, root, "crawled_pages"))).select(*cols)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_cleaned_files_follow_the_batches_and_not_the_runs(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    runs = tables.load(spark, root, "stage_runs").filter("stage = 'enriched'")
+    rows = tables.load(spark, root, "enriched_contacts").join(runs.select("run_id"), "run_id", "left_semi")
+    first, second, *others = sorted(r.run_id for r in rows.select("run_id").distinct().collect())
+    assert len(others) > 2
+    folder, work = tempfile.mkdtemp(prefix="runs-in-"), tempfile.mkdtemp(prefix="runs-")
+    late = (F.col("run_id") == first) & (F.col("ord") % 2 == 0)
+    # the last rows of the first run come after all other runs
+    for piece in (rows.filter(F.col("run_id").isin(first, *others) & ~late), rows.filter(F.col("run_id") == second), rows.filter(late)):
+        piece.write.mode("append").parquet(folder)
+        S.clean_new_runs(S.read_stream(spark, folder, rows.schema), runs, f"{work}/out", f"{work}/staging", f"{work}/ckpt")
+    got = spark.read.parquet(f"{work}/out").select("run_id", "ord", *CONTACT_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, contacts.clean_contacts(rows).collect()))
+    assert sorted(f for f in os.listdir(f"{work}/out") if "=" in f) == ["first_batch=0", "first_batch=1"]
