@@ -6,9 +6,12 @@ All pages, names and links below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import gc
 
+import pyarrow as pa
 import pytest
 
+from contactflow.functions import html
 from contactflow.operators import pages as P
 
 CARDS = """<html><body><nav>Home <a href="/x">Menu</a></nav>
@@ -206,3 +209,21 @@ def test_long_name_lists_and_odd_markup(spark):
     assert [(r.fetch_id, r.last_name, r.company) for r in P.inline_people(facts).collect()] == [(2, "Lund", "Oak Fund")]
     assert {r.fetch_id: r.text for r in P.page_text(facts).collect()}[3] == "AUM < 5bn fund\nT"
     assert [r.last_name for r in P.jsonld_people(facts).collect()] == ["Vale"]
+
+
+def test_facts_leave_the_worker_in_small_groups():
+    n = 3 * P.PAGES_AT_ONCE + 1
+    whole = pa.RecordBatch.from_pydict({"fetch_id": list(range(n)), "url": ["u"] * n, "html": ["<p>x</p>"] * n, "content": [None] * n})
+    groups = list(P._facts_batches(iter([whole])))
+    assert max(g.num_rows for g in groups) == P.PAGES_AT_ONCE
+    assert [i for g in groups for i in g.column("fetch_id").to_pylist()] == list(range(n))
+
+
+def test_a_read_page_is_freed_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        html.page_facts("<div class='speaker'><h3>Ann Lee</h3></div>")
+        assert not [o for o in gc.get_objects() if isinstance(o, html.Node)]
+    finally:
+        gc.enable()
