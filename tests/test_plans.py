@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from contactflow import tables
-from contactflow.operators import contacts, matching, pages, reports, speakers
+from contactflow.operators import contacts, crawl, matching, pages, reports, speakers
 
 
 def _plan(df):
@@ -100,3 +101,8 @@ def test_no_filter_repeats_the_extraction_rules(spark, data_dir, job):
     plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
     assert all(len(line) < 500 for line in filters)
+
+
+def test_crawl_yield_joins_no_people_to_the_frontier(spark, data_dir):
+    plan = crawl.crawl_yield_job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if re.search(r"\bpeople#", line) and "snapshot_id#" in line]
