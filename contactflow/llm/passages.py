@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -206,6 +207,22 @@ def _remaining_links(members: DataFrame) -> DataFrame:
     return blocks.where(F.size("block") > 1).select("block").mapInArrow(compare, "a long, b long").distinct()
 
 
+def _marks(keys: DataFrame) -> Broadcast:
+    """A table of ``SLOTS`` bits for all tasks, in which every number of the only column of ``keys`` has its bit set."""
+    slots = keys.select(F.pmod(keys.columns[0], F.lit(SLOTS)).alias("slot"))
+    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
+    held = slots.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most SLOTS / 64 rows
+    table = np.zeros(SLOTS // 64, "i8")
+    table[held["word"].to_numpy("i8")] = held["bits"].to_numpy("i8")
+    return keys.sparkSession.sparkContext.broadcast(table)
+
+
+def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which ``keys`` have their bit set: all that the table was made of, and a few others."""
+    at = keys % SLOTS
+    return (table[at >> 6] >> (at & 63)) & 1 == 1
+
+
 def similar_units(units: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct paragraphs with a common band and a similarity of ``SIMILAR`` or more.
 
@@ -214,15 +231,21 @@ def similar_units(units: DataFrame) -> DataFrame:
     forming all their pairs. Where that leaves a band in several parts, the
     pairs between the parts are compared too. Bands are aggregated before the
     shuffle and joined by key, so a band that holds very many paragraphs can be
-    split.
+    split; most paragraphs that are alone in a band need no shuffle to meet it.
     """
     bands = bands_for(SIMILAR)
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                found = band_keys(batch.column(1).to_pylist(), bands)
-                yield pa.record_batch([pa.array(np.repeat(batch.column(0).to_numpy(), bands)), pa.array(found)], names=["unit", "band"])
+    def banded(wanted: Broadcast | None = None) -> DataFrame:
+        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    unit, band = np.repeat(batch.column(0).to_numpy(), bands), band_keys(batch.column(1).to_pylist(), bands)
+                    if wanted is not None:
+                        likely = _marked(wanted.value, band)
+                        unit, band = unit[likely], band[likely]
+                    yield pa.record_batch([pa.array(unit), pa.array(band)], names=["unit", "band"])
+
+        return units.select("unit", "shingles").mapInArrow(keys, "unit long, band long")
 
     def same(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,9 +256,9 @@ def similar_units(units: DataFrame) -> DataFrame:
                 close.append(both >= SIMILAR * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(close, pa.bool_())) for c in batch.columns[:2]], names=["a", "b"])
 
-    banded = units.select("unit", "shingles").mapInArrow(keys, "unit long, band long")
-    met = banded.groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high"), F.count("*").alias("n")).where("low < high")
-    met = stored(banded.join(met, "band"), "paragraph-bands")
+    met = banded().groupBy("band").agg(F.min("unit").alias("low"), F.max("unit").alias("high"), F.count("*").alias("n"))
+    met = stored(met.where("low < high"), "shared-bands")
+    met = stored(banded(_marks(met.select("band"))).join(met, "band"), "paragraph-bands")
     pairs = met.select(F.col("unit").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     pairs = stored(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "paragraph-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()
@@ -253,17 +276,11 @@ def similar_units(units: DataFrame) -> DataFrame:
 
 def _likely_among(places: DataFrame, units: DataFrame) -> DataFrame:
     """All places of ``units`` and a few others, so that most places need no shuffle."""
-    slot = F.pmod("unit", F.lit(SLOTS))
-    bit = F.expr(f"shiftleft(1L, cast(pmod(unit, {SLOTS}) % 64 as int))")
-    held = units.groupBy(F.floor(slot / 64).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()  # at most SLOTS / 64 rows
-    table = np.zeros(SLOTS // 64, "i8")
-    table[held["word"].to_numpy("i8")] = held["bits"].to_numpy("i8")
-    shared = places.sparkSession.sparkContext.broadcast(table)
+    shared = _marks(units)
 
     @F.pandas_udf("boolean")
     def likely(unit: pd.Series) -> pd.Series:
-        at = unit.to_numpy() % SLOTS
-        return pd.Series((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+        return pd.Series(_marked(shared.value, unit.to_numpy()))
 
     return places.where(likely("unit"))
 
@@ -329,7 +346,7 @@ def without(text: str | None, repeats: list[int] | None) -> tuple[str, int, int]
 def _cleaned(docs: DataFrame) -> DataFrame:
     """``doc`` (the input row), its text without repeated passages, and what was removed."""
     found = repeated_paragraphs(docs).withColumnRenamed("doc_id", "found_id")
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), "text")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"))
     rows = rows.join(found, F.col("id").eqNullSafe(F.col("found_id")), "left")
     result = T.StructType().add("text", "string").add("n_removed", "long").add("n_passages", "long")
 
@@ -337,7 +354,7 @@ def _cleaned(docs: DataFrame) -> DataFrame:
     def clean(text: pd.Series, repeats: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([without(t, None if r is None else r.tolist()) for t, r in zip(text, repeats)], columns=result.names)
 
-    return rows.select("doc", "source_ids", F.when(F.col("repeats").isNotNull(), clean("text", "repeats")).alias("clean"))
+    return rows.select("doc", "source_ids", F.when(F.col("repeats").isNotNull(), clean("doc.text", "repeats")).alias("clean"))
 
 
 def passage_report(spark: SparkSession, folder: str) -> DataFrame:

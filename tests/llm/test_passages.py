@@ -52,6 +52,22 @@ def test_pasted_passages_go_once_and_the_rest_stays(spark, tmp_path):
     assert len(report) == len(rows) and {r.doc_id for r in report if r.n_removed_words} == {9, 12, 21}
 
 
+def test_each_text_is_shuffled_once(spark):
+    docs = spark.createDataFrame([(1, "One text."), (2, "Another text.")], "doc_id long, text string")
+    join = drop_repeated_passages(spark, docs, "")._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.children().head()
+    sent = join.children().head().schema().simpleString()
+    assert sent.count("text:string") == 1, sent
+
+
+def test_marks_hold_every_key(spark):
+    keys = np.random.default_rng(1).integers(-(2**63), 2**63, 2000)
+    table = passages._marks(spark.createDataFrame([(int(k),) for k in keys[:1000]], "band long")).value
+    found = passages._marked(table, keys)
+    assert found[:1000].all() and found[1000:].sum() < 10
+
+
 def test_all_similar_pairs_of_a_crowded_band_are_linked(spark, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK", 16)
     rng = random.Random(5)
